@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custseg.operators import orders as ops
-from custseg.plans.segmentation import current_segments
+from custseg.plans.segmentation import CURRENT_SEGMENTS_SQL, current_segments
 from custseg.sources.catalog import read_table, run_folder
 from custseg.sources.orders import publish_orders
 
@@ -67,3 +67,54 @@ def encode_order_messages(
     publish_orders(messages, path=path, format=format, mode="overwrite")
     back = spark.read.format(format).load(path)
     return back.select(F.col("key").cast("string"), F.col("value").cast("string"))
+
+
+# DuckDB statements of the order reports (test oracles). A member counts
+# only when its JSON type fits: integers for CustomerID and Quantity, any
+# number for UnitPrice, strings for the text fields.
+
+DECODED_ORDERS_SQL = """
+WITH m AS (
+  SELECT topic, "partition", "offset",
+         CASE WHEN value IS NOT NULL AND json_valid(decode(value)) AND json_type(decode(value)) = 'OBJECT'
+              THEN decode(value) END AS v
+  FROM order_messages),
+o AS (
+  SELECT topic, "partition", "offset", v IS NULL AS undecodable,
+    CASE WHEN json_type(v, '$.CustomerID') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(json_extract(v, '$.CustomerID') AS INTEGER) END AS CustomerID,
+    CASE WHEN json_type(v, '$.InvoiceNo') = 'VARCHAR' THEN json_extract_string(v, '$.InvoiceNo') END AS InvoiceNo,
+    CASE WHEN json_type(v, '$.Quantity') IN ('BIGINT', 'UBIGINT')
+         THEN try_cast(json_extract(v, '$.Quantity') AS INTEGER) END AS Quantity,
+    CASE WHEN json_type(v, '$.UnitPrice') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(v, '$.UnitPrice') AS DOUBLE) END AS UnitPrice,
+    CASE WHEN json_type(v, '$.Country') = 'VARCHAR' THEN json_extract_string(v, '$.Country') END AS Country,
+    CASE WHEN json_type(v, '$.InvoiceDate') = 'VARCHAR' THEN json_extract_string(v, '$.InvoiceDate') END AS InvoiceDate
+  FROM m)
+SELECT *, Quantity * UnitPrice AS TotalPrice FROM o
+"""
+
+ORDER_FIELDS = "CustomerID, InvoiceNo, Quantity, UnitPrice, Country, InvoiceDate, TotalPrice"
+
+DECODE_ORDERS_SQL = f"SELECT {ORDER_FIELDS} FROM ({DECODED_ORDERS_SQL})"
+
+IDENTIFIED_ORDERS_SQL = f"SELECT {ORDER_FIELDS} FROM ({DECODED_ORDERS_SQL}) WHERE CustomerID IS NOT NULL"
+
+ENRICH_ORDERS_SQL = f"""
+SELECT o.*, s.SegmentID FROM ({IDENTIFIED_ORDERS_SQL}) o JOIN ({CURRENT_SEGMENTS_SQL}) s USING (CustomerID)
+"""
+
+ENRICH_ORDERS_LEFT_SQL = f"""
+SELECT o.*, coalesce(s.SegmentID, -1) AS SegmentID
+FROM ({IDENTIFIED_ORDERS_SQL}) o LEFT JOIN ({CURRENT_SEGMENTS_SQL}) s USING (CustomerID)
+"""
+
+ORDER_REJECTS_SQL = f"""
+SELECT topic, "partition", "offset", Reason FROM (
+  SELECT d.topic, d."partition", d."offset", CASE
+    WHEN d.undecodable THEN 'undecodable'
+    WHEN d.CustomerID IS NULL THEN 'no_customer'
+    WHEN s.CustomerID IS NULL THEN 'unsegmented' END AS Reason
+  FROM ({DECODED_ORDERS_SQL}) d LEFT JOIN ({CURRENT_SEGMENTS_SQL}) s ON d.CustomerID = s.CustomerID)
+WHERE Reason IS NOT NULL
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from custseg.operators import features, kmeans, segments
-from custseg.plans.profiling import rfm_profile
+from custseg.plans.profiling import RFM_PROFILE_SQL, rfm_profile
 from custseg.sources.catalog import read_table
 
 # A saved model used to score customers: deviations of (Recency,
@@ -86,3 +86,48 @@ def canonical_segments(
         snapshots = snapshots.where(snapshots.snapshot_id == snapshot_id)
     raw = segments.current_segments(snapshots)
     return segments.canonical_segments(rfm_profile(spark, data_dir), raw)
+
+
+# DuckDB statements of the scaling and segment reports (test oracles).
+
+SCALER_STATS_SQL = f"""
+SELECT stddev_samp(Recency) AS StdRecency, stddev_samp(Frequency) AS StdFrequency,
+       stddev_samp(Monetary) AS StdMonetary
+FROM ({RFM_PROFILE_SQL})
+"""
+
+SCALED_FEATURES_SQL = f"""
+SELECT CustomerID,
+  CASE WHEN s.StdRecency > 0 THEN Recency / s.StdRecency ELSE 0 END AS ScaledRecency,
+  CASE WHEN s.StdFrequency > 0 THEN Frequency / s.StdFrequency ELSE 0 END AS ScaledFrequency,
+  CASE WHEN s.StdMonetary > 0 THEN Monetary / s.StdMonetary ELSE 0 END AS ScaledMonetary
+FROM ({RFM_PROFILE_SQL}) p, ({SCALER_STATS_SQL}) s
+"""
+
+ASSIGN_TO_CENTROIDS_SQL = f"""
+WITH pt AS (SELECT CustomerID, Recency / 100.0 AS r, Frequency / 10.0 AS f, Monetary / 20000.0 AS m
+            FROM ({RFM_PROFILE_SQL})),
+d AS (SELECT CustomerID, [
+        (r - 2.5) ** 2 + (f - 0.1) ** 2 + (m - 0.05) ** 2,
+        (r - 0.3) ** 2 + (f - 1.5) ** 2 + (m - 0.4) ** 2,
+        (r - 0.4) ** 2 + (f - 0.2) ** 2 + (m - 0.05) ** 2,
+        (r - 0.3) ** 2 + (f - 4.0) ** 2 + (m - 5.0) ** 2] AS ds FROM pt)
+SELECT CustomerID, CAST(list_position(ds, list_min(ds)) - 1 AS INTEGER) AS SegmentID FROM d
+"""
+
+CURRENT_SEGMENTS_SQL = """
+SELECT customer_id AS CustomerID, segment_id AS SegmentID FROM segment_snapshots
+WHERE snapshot_id = (SELECT max(snapshot_id) FROM segment_snapshots)
+"""
+
+SEGMENT_NAME_SQL = """
+CASE SegmentID WHEN 0 THEN 'Churn Risk' WHEN 1 THEN 'Loyal / Frequent'
+  WHEN 2 THEN 'New / Promising' WHEN 3 THEN 'High Value VIP' WHEN -1 THEN 'Unclassified'
+  ELSE 'Unknown' END
+"""
+
+SEGMENT_NAMES_SQL = f"""
+SELECT CustomerID, SegmentID, {SEGMENT_NAME_SQL} AS SegmentName FROM ({CURRENT_SEGMENTS_SQL})
+"""
+
+SEGMENT_PREVIEW_SQL = f"SELECT * FROM ({CURRENT_SEGMENTS_SQL}) ORDER BY CustomerID LIMIT 5"
