@@ -93,17 +93,21 @@ def publish_snapshot(spark: SparkSession, name: str, rows: DataFrame) -> None:
     """Replace, as a whole, each snapshot present in ``rows``.
 
     ``rows`` has ``snapshot_id, customer_id, segment_id, published_at``.
-    Snapshots not in ``rows`` are left as they are.
+    Snapshots not in ``rows`` are left as they are. The write runs in
+    dynamic partition overwrite mode: new files are staged and each
+    snapshot folder is swapped in at commit, so readers see either the old
+    or the new snapshot.
     """
-    (
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
         rows.select(
             F.col("customer_id").cast("int"),
             F.col("segment_id").cast("int"),
             F.col("published_at").cast("timestamp"),
             F.col("snapshot_id").cast("long"),
-        )
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(name)
-    )
+        ).write.mode("overwrite").insertInto(name)
+    finally:
+        spark.conf.set(key, previous)
     spark.sql(f"REFRESH TABLE {name}")
