@@ -43,5 +43,7 @@ def event_time(text) -> Column:
     else, such as ``yesterday``, gives NULL.
     """
     t = _col(text)
-    zoned = F.when(t.rlike(ISO_ZONE_SUFFIX), t).otherwise(F.concat(t, F.lit("Z")))
+    # Spark's cast wants seconds before a zone, so give minute times ":00".
+    with_seconds = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?!:)", "$1:00")
+    zoned = F.when(t.rlike(ISO_ZONE_SUFFIX), with_seconds).otherwise(F.concat(with_seconds, F.lit("Z")))
     return F.when(t.rlike(ISO_LOCAL_TIME), zoned.try_cast("timestamp"))
