@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custseg.operators import features, kmeans, segments
 from custseg.plans.profiling import RFM_PROFILE_SQL, rfm_profile
-from custseg.sources.catalog import read_table
+from custseg.sources.catalog import read_table, run_folder
 
 # A saved model used to score customers: deviations of (Recency,
 # Frequency, Monetary) and four centroids in scaled units.
@@ -41,13 +41,13 @@ def kmeans_exact_centroids(
 ) -> DataFrame:
     """Final centroids and member counts of the integer k-means.
 
-    With ``model_path`` the fitted deviations and centroids are saved there
-    so the assignment can be reproduced later.
+    The fitted deviations and centroids are saved to ``model_path`` (by
+    default a new folder under the shared folder) so the assignment can be
+    reproduced later with :meth:`ExactKMeansModel.load`.
     """
     profile = rfm_profile(spark, data_dir)
     model = kmeans.fit_exact_kmeans(profile)
-    if model_path:
-        model.save(spark, model_path)
+    model.save(spark, model_path or f"{run_folder(spark, 'kmeans_exact_centroids')}/model")
     return kmeans.exact_centroids(spark, kmeans.exact_segments(profile, model), model)
 
 
