@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from custseg.operators import features, kmeans, segments
-from custseg.plans import segmentation
+from custseg.operators import cleaning as cleaning_ops
+from custseg.operators import rfm
+from custseg.plans import cleaning, segmentation
 from custseg.plans.profiling import rfm_profile
 from tests.kmeans_reference import exact_kmeans
 
@@ -98,10 +100,15 @@ def test_saved_model_round_trip(spark, scratch):
     assert again.stds == pytest.approx(model.stds)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01"])
-def test_mllib_segments_invariants(spark, data_root, folder):
-    profile = rfm_profile(spark, os.path.join(data_root, folder))
-    segs = segmentation.kmeans_mllib_segments(spark, os.path.join(data_root, folder))
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("source", ["lines", "exports"])
+def test_mllib_segments_invariants(spark, data_root, folder, source):
+    data_dir = os.path.join(data_root, folder)
+    if source == "lines":
+        profile = rfm_profile(spark, data_dir)
+    else:
+        profile = rfm.rfm_profile(cleaning_ops.clean_lines(cleaning.invoice_csv_scan(spark, data_dir)))
+    segs = kmeans.mllib_segments(profile, kmeans.fit_mllib_kmeans(profile))
     rows = segs.collect()
     ids = [r["CustomerID"] for r in rows]
     assert len(ids) == len(set(ids)) == profile.count()
