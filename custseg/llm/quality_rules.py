@@ -84,9 +84,10 @@ def grams(keys: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """One row with the array ratios: log(p_trusted / p_corpus) of every bucket.
 
-    docs has doc_id and text; trusted has the doc_id of the trusted documents.
+    docs has doc_id and text; trusted has the doc_id of the trusted documents,
+    which may be as many as all documents and so are never broadcast.
     """
-    marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1))
+    marks = trusted.select("doc_id").distinct().withColumn("trusted", F.lit(1)).hint("merge")
     counts = (
         with_words(docs.select("doc_id", "text").join(marks, "doc_id", "left"))
         .select(F.explode(grams(F.col("keys"))).alias("bucket"), "trusted")
