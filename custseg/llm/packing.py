@@ -14,100 +14,61 @@ from __future__ import annotations
 import json
 import os
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custseg.llm.storage import stored
-from custseg.llm.words import find_words, slices
+from custseg.llm.words import slices
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
-#: Words whose tokens a task remembers before it starts anew.
-REMEMBERED_WORDS = 400_000
 #: Groups into which the pieces of one length are dealt to be numbered.
 NUMBERING_GROUPS = 64
 
-#: White space beyond ASCII, and the start of special tokens: texts with these are tokenized as a whole.
-_UNUSUAL = "[\u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]|<[|]"
+#: How byte-level vocabularies of this kind split a text before merging bytes.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-class WordTokenizer:
-    """Tokenizes texts word by word and remembers each word's tokens.
+def byte_ranks(vocabulary: Mapping[str, int]) -> dict[bytes, int]:
+    """The byte strings of a byte-level vocabulary, which writes each byte as a printable character."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = sorted(set(range(256)) - set(printable))
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + k): byte for k, byte in enumerate(others)}
+    return {bytes(map(byte_of.__getitem__, text)): number for text, number in vocabulary.items()}
 
-    Byte-level tokenizers never join characters across the start of white
-    space, so a text's tokens are those of its words, each with the white space
-    before it. Other kinds of tokenizers get whole texts.
+
+def load_encoder(description: str) -> Callable[[str], list[int]]:
+    """A function from a text to its tokens, for a tokenizer description in JSON.
+
+    Special tokens written in a text are ordinary text. Plain byte-level
+    vocabularies run on a library that is several times as fast and gives the
+    same tokens; others run on the one the description is made for.
     """
+    settings = json.loads(description)
+    splitting, model = settings.get("pre_tokenizer") or {}, settings["model"]
+    plain = splitting.get("type") == "ByteLevel" and splitting.get("use_regex", True) and not splitting.get("add_prefix_space", True)
+    if plain and settings.get("normalizer") is None and model["type"] == "BPE" and not model.get("ignore_merges"):
+        import tiktoken
+
+        special = {token["content"] for token in settings["added_tokens"]}
+        ranks = byte_ranks({text: number for text, number in model["vocab"].items() if text not in special})
+        return tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(description)
+    tokenizer.encode_special_tokens = True
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
 
-    def __init__(self, description: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(description)
-        self.tokenizer.encode_special_tokens = True
-        settings = json.loads(description)
-        steps = settings.get("pre_tokenizer") or {}
-        self.by_word = (
-            settings.get("normalizer") is None
-            and steps.get("type") == "ByteLevel"
-            and steps.get("use_regex", True)
-            and not steps.get("add_prefix_space", True)
-        )
-        self.forget()
-
-    def forget(self) -> None:
-        self.places: dict[int, int] = {}
-        self.starts = np.zeros(1, np.int64)
-        self.tokens = np.zeros(0, np.uint32)
-
-    def learn(self, hashes: list[int], texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        self.places.update(zip(hashes, range(len(self.places), len(self.places) + len(hashes))))
-        sizes = np.fromiter(map(len, found), np.int64, len(found))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        self.tokens = np.concatenate([self.tokens, np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum())])
-
-    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
-        """The tokens of each text; a null text has none."""
-        texts = texts.cast(pa.large_string()).fill_null("")
-        if not self.by_word:
-            for text in texts.to_pylist():
-                yield np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-            return
-        words = find_words(texts)
-        filled = words.offsets[:-1] < words.offsets[1:]
-        # A word's stretch starts where the one before ends; the last one reaches to the end of the text.
-        words.starts = np.concatenate([[0], words.ends[:-1]])[: len(words.ends)]
-        words.starts[words.offsets[:-1][filled]] = words.text_starts[:-1][filled]
-        words.ends[words.offsets[1:][filled] - 1] = words.text_starts[1:][filled]
-        unique, first, inverse = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        if len(self.places) + len(unique) > REMEMBERED_WORDS:
-            self.forget()
-        keys = unique.tolist()
-        new = [i for i, key in enumerate(keys) if key not in self.places]
-        data = words.data.tobytes()
-        self.learn([keys[i] for i in new], [data[words.starts[first[i]] : words.ends[first[i]]].decode() for i in new])
-
-        place = np.fromiter(map(self.places.__getitem__, keys), np.int64, len(keys))[inverse]
-        sizes = self.starts[place + 1] - self.starts[place]
-        ends = np.concatenate([[0], np.cumsum(sizes)])
-        tokens = self.tokens[np.arange(ends[-1]) + np.repeat(self.starts[place] - ends[:-1], sizes)]
-        unusual = pc.match_substring_regex(texts, _UNUSUAL).to_numpy(zero_copy_only=False) | (~filled & (np.diff(words.text_starts) > 0))
-        for i, whole in enumerate(unusual):
-            if whole:
-                yield np.array(self.tokenizer.encode(texts[i].as_py(), add_special_tokens=False).ids, np.uint32)
-            else:
-                yield tokens[ends[words.offsets[i]] : ends[words.offsets[i + 1]]]
-
-
-_TOKENIZERS: dict[str, WordTokenizer] = {}
+_ENCODERS: dict[str, Callable[[str], list[int]]] = {}
 
 
 def cut_documents(docs: DataFrame, tokenizer_path: str, end_token: int = END_TOKEN, most: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -124,13 +85,14 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, end_token: int = END_TOK
     layout = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _TOKENIZERS.setdefault(tokenizer_path, None) or WordTokenizer(shared.value)
-        _TOKENIZERS[tokenizer_path] = tokenizer
+        if tokenizer_path not in _ENCODERS:
+            _ENCODERS[tokenizer_path] = load_encoder(shared.value)
+        encode = _ENCODERS[tokenizer_path]
         for batch in batches:
             for first, last in slices(batch["text"]):
                 rows = []
-                for doc_id, tokens in zip(batch["doc_id"][first:last].to_pylist(), tokenizer.encode(batch["text"][first:last])):
-                    tokens = np.append(tokens, np.uint32(end_token)).astype("<u4")
+                for doc_id, text in zip(batch["doc_id"][first:last].to_pylist(), batch["text"][first:last].to_pylist()):
+                    tokens = np.array([*encode(text or ""), end_token], "<u4")
                     bounds = [0, *range(len(tokens) % most or most, len(tokens) + 1, most)] if len(tokens) > most else [0, len(tokens)]
                     rows += [(doc_id, k, a, b - a, tokens[a:b].tobytes()) for k, (a, b) in enumerate(zip(bounds, bounds[1:]))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), layout)], schema=layout)
