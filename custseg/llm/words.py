@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Texts are taken in slices of about this many bytes, so that memory does not depend on the batch.
 SLICE_BYTES = 1 << 20
@@ -65,9 +66,16 @@ def _powers(base: np.uint64, count: int) -> np.ndarray:
     return known[:count]
 
 
+def sequence_hashes(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit number for each stretch of numbers that depends on its members and their order alone."""
+    sums = np.zeros(len(numbers) + 1, np.uint64)
+    np.cumsum(numbers * _powers(_BASE, len(numbers) + 1)[:-1], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(numbers) + 1)[starts])
+
+
 def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """Row ranges of about SLICE_BYTES of text each; a longer text stands alone."""
-    sizes = pa.compute.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
+    sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
     total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     first = 0
     while first < len(texts):
