@@ -28,13 +28,16 @@ from custseg.llm.words import Words, find_words, mix, sequence_hashes, slices
 
 WINDOW_WORDS = 35
 PAIR_ROUNDS = 5
+#: Windows are filed under symbols of fewer words only where they have no other: short ones recur by chance.
+TELLING_WORDS = 4
 
 
 @dataclass
 class Symbols:
-    """Symbols of consecutive texts, with the words first to last - 1 that decided on them."""
+    """Symbols of consecutive texts: their sizes in words, and the words first to last - 1 that decided on them."""
 
     names: np.ndarray
+    sizes: np.ndarray
     texts: np.ndarray
     first: np.ndarray
     last: np.ndarray
@@ -48,7 +51,7 @@ def name_runs(hashes: np.ndarray, texts: np.ndarray) -> Symbols:
     ends = np.append(starts[1:], len(hashes))
     lengths = (ends - starts).astype(np.uint64)
     names = np.where(lengths > 1, mix(hashes[starts] + lengths), hashes[starts])
-    return Symbols(names, texts[starts], starts - 1, ends + 1)
+    return Symbols(names, ends - starts, texts[starts], starts - 1, ends + 1)
 
 
 def name_pairs(symbols: Symbols, turn: int, bounds: np.ndarray) -> Symbols:
@@ -65,6 +68,8 @@ def name_pairs(symbols: Symbols, turn: int, bounds: np.ndarray) -> Symbols:
     names = symbols.names.copy()
     at = np.flatnonzero(joined)
     names[at] = mix(mix(names[at]) + names[at + 1])
+    sizes = symbols.sizes.copy()
+    sizes[at] += sizes[at + 1]
 
     first, last = symbols.first.copy(), symbols.last.copy()
     same = symbols.texts[1:] == symbols.texts[:-1]
@@ -75,7 +80,7 @@ def name_pairs(symbols: Symbols, turn: int, bounds: np.ndarray) -> Symbols:
     last = np.where(left, next_last, last)
     first = np.where(left, first, earlier_first)
     kept = ~behind
-    return Symbols(names[kept], symbols.texts[kept], first[kept], last[kept])
+    return Symbols(names[kept], sizes[kept], symbols.texts[kept], first[kept], last[kept])
 
 
 def least_in_ranges(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -121,7 +126,8 @@ def file_windows(words: Words, window_words: int = WINDOW_WORDS) -> Stretches:
     has = starts < ends
     chosen = -1 - np.arange(len(places))
     if has.any():
-        chosen[has] = least_in_ranges(mix(symbols.names), starts[has], ends[has])
+        order = mix(symbols.names) >> np.uint64(1) | (symbols.sizes < TELLING_WORDS).astype(np.uint64) << np.uint64(63)
+        chosen[has] = least_in_ranges(order, starts[has], ends[has])
     new = np.ones(len(places), bool)
     new[1:] = (chosen[1:] != chosen[:-1]) | (texts[places][1:] != texts[places][:-1])
     at = np.flatnonzero(new)
@@ -139,7 +145,7 @@ def as_longs(values: np.ndarray) -> pa.Array:
 def find_repeats(docs: DataFrame) -> DataFrame:
     """text_key and spans (first, size) of repeated windows for each different text that has any.
 
-    docs has text_key and text; equal texts have equal keys.
+    docs has text_key, a 64-bit number that tells texts apart, and text.
     """
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,9 +177,12 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         .where("found > 1")
         .select("name", "alike")
     )
-    filed = docs.mapInArrow(stretches, "text_key binary, name long, first int, windows array<int>")
-    hits = stored(filed.join(stored(shared, "shared-symbols").hint("merge"), "name"), "shared-stretches")
-    whole = hits.where("alike").select("text_key", "first", F.size("windows").alias("size"))
+    filed = docs.mapInArrow(stretches, "text_key long, name long, first int, windows array<int>")
+    hits = filed.join(stored(shared, "shared-symbols").hint("merge"), "name").select(
+        "text_key", "name", "first", F.size("windows").alias("size"), "alike", F.when(~F.col("alike"), F.col("windows")).alias("windows")
+    )
+    hits = stored(hits, "shared-stretches")
+    whole = hits.where("alike").select("text_key", "first", "size")
     single = hits.where("not alike").select("text_key", "name", "first", F.posexplode("windows").alias("place", "window"))
     again = single.groupBy("name", "window").count().where("count > 1").drop("count")
     parts = single.join(again.hint("merge"), ["name", "window"]).select("text_key", (F.col("first") + F.col("place")).alias("first"), F.lit(1).alias("size"))
@@ -190,7 +199,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     named like the new ones, which are replaced.
     """
     new = ("n_words", "n_removed", "kept_words")
-    rows = docs.drop(*new).withColumn("text_key", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
+    rows = docs.drop(*new).withColumn("text_key", F.xxhash64("text"))
     repeats = stored(find_repeats(rows.select("text_key", "text")), "repeated-spans")
     marked = rows.join(repeats.hint("merge"), "text_key", "left").select(F.struct(*docs.drop(*new).columns).alias("document"), "text", "spans")
 
