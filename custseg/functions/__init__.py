@@ -3,7 +3,6 @@
 from custseg.functions.names import segment_name
 from custseg.functions.numbers import (
     floor_div,
-    floored_mean,
     rounded_mean,
     strict_double,
     strict_int,
@@ -13,7 +12,6 @@ from custseg.functions.times import event_time, invoice_time, utc_day
 __all__ = [
     "event_time",
     "floor_div",
-    "floored_mean",
     "invoice_time",
     "rounded_mean",
     "segment_name",

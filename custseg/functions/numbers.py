@@ -4,9 +4,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign and digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A plain decimal number: digits with an optional fraction, or a bare fraction.
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def _col(c) -> Column:
@@ -40,11 +40,6 @@ def floor_div(a, b) -> Column:
     return (whole / b.cast("decimal(38,0)")).cast("long")
 
 
-def floored_mean(total, count) -> Column:
-    """floor(total / count) for integer columns, computed exactly."""
-    return floor_div(total, count)
-
-
 def rounded_mean(total, count, digits: int = 2) -> Column:
     """Mean of integers rounded half away from zero, computed exactly.
 

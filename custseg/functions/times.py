@@ -12,8 +12,10 @@ from custseg.schemas import INVOICE_TIME_FORMAT
 
 # Order times: yyyy-MM-ddTHH:mm, optional :ss and 1-9 fraction digits,
 # optional Z or +hh:mm / -hh:mm.
-ISO_LOCAL_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?$"
-ISO_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})$"
+ISO_LOCAL_TIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:\d{2})?\z"
+ISO_ZONE_SUFFIX = r"(Z|[+-]\d{2}:\d{2})\z"
+# Invoice times: 1- or 2-digit day, month and hour, 4-digit year, 2-digit minute.
+INVOICE_TIME_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 
 
 def _col(c) -> Column:
@@ -24,9 +26,11 @@ def invoice_time(text, fmt: str = INVOICE_TIME_FORMAT) -> Column:
     """Parse invoice time text with ``fmt`` as UTC wall-clock time.
 
     The whole text must match: surrounding white space, seconds, two-digit
-    years and impossible dates such as 31/2 give NULL (never an error).
+    years, padding beyond two digits and impossible dates such as 31/2 give
+    NULL (never an error).
     """
-    return F.try_to_timestamp(F.concat(_col(text), F.lit(" +0000")), F.lit(fmt + " Z"))
+    parsed = F.try_to_timestamp(F.concat(_col(text), F.lit(" +0000")), F.lit(fmt + " Z"))
+    return F.when(_col(text).rlike(INVOICE_TIME_TEXT), parsed) if fmt == INVOICE_TIME_FORMAT else parsed
 
 
 def utc_day(ts) -> Column:

@@ -13,12 +13,32 @@ from pyspark.sql import functions as F
 from custseg.functions.times import event_time
 from custseg.schemas import NO_SEGMENT, ORDER_COLUMNS, ORDER_SCHEMA
 
-_ORDER_DDL = ", ".join(f"{f.name} {f.dataType.simpleString().upper()}" for f in ORDER_SCHEMA.fields)
+_TEXT_FIELDS = [f.name for f in ORDER_SCHEMA.fields if f.dataType.simpleString() == "string"]
+# Text members are read as they are first, since any other type could be written as text.
+_ORDER_DDL = ", ".join(
+    f"{f.name} {'VARIANT' if f.name in _TEXT_FIELDS else f.dataType.simpleString().upper()}" for f in ORDER_SCHEMA.fields
+)
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def decoded_value(value_col: str = "value"):
-    """The JSON value of a message as a struct of the six order fields."""
-    return F.from_json(F.col(value_col).cast("string"), _ORDER_DDL)
+    """The JSON value of a message as a struct of the six order fields.
+
+    NULL unless the value is one complete JSON object: put in brackets, it
+    has to be a list of one member, so nothing may follow the object.
+    """
+    text = F.col(value_col).cast("string")
+    complete = F.try_parse_json(text).isNotNull() & F.json_object_keys(text).isNotNull()
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    read = F.from_json(text, _ORDER_DDL, _STRICT)
+
+    def member(name: str):
+        value = read.getField(name)
+        if name not in _TEXT_FIELDS:
+            return value.alias(name)
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")).alias(name)
+
+    return F.when(complete & alone, F.struct(*map(member, ORDER_COLUMNS)))
 
 
 def decode_orders(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -105,11 +125,8 @@ def rejected_messages(messages: DataFrame, segments: DataFrame) -> DataFrame:
     or mistyped), else ``unsegmented`` when the customer has no segment.
     """
     ids = ["topic", "partition", "offset"]
-    text = F.col("value").cast("string")
-    decoded = messages.select(
-        *ids,
-        F.json_object_keys(text).isNull().alias("_undecodable"),
-        decoded_value().getField("CustomerID").alias("CustomerID"),
+    decoded = messages.select(*ids, decoded_value().alias("_order")).select(
+        *ids, F.col("_order").isNull().alias("_undecodable"), F.col("_order.CustomerID").alias("CustomerID")
     )
     known = segments.select("CustomerID", F.lit(True).alias("_segmented"))
     tagged = decoded.join(known, "CustomerID", "left")

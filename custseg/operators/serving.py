@@ -50,9 +50,10 @@ def segment_summary(segmented: DataFrame) -> DataFrame:
 def platform_kpis(summary: DataFrame) -> DataFrame:
     """One row: TotalCustomers and AvgCLV (NULL when there is no segment)."""
     n = F.col("TotalCustomers")
+    cents = F.round(F.col("AvgMonetary") * 100).cast("long")
     return summary.agg(
         F.coalesce(F.sum(n), F.lit(0)).cast("long").alias("TotalCustomers"),
-        F.round(F.try_divide(F.sum(F.col("AvgMonetary") * n), F.sum(n)), 2).alias("AvgCLV"),
+        (rounded_mean(F.sum(cents * n), F.sum(n), 0) / 100).alias("AvgCLV"),
     )
 
 

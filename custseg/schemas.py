@@ -67,7 +67,6 @@ MESSAGE_SCHEMA = T.StructType(
     ]
 )
 
-ENRICHED_COLUMNS = ORDER_COLUMNS + ["TotalPrice", "SegmentID"]
 
 # Segment labels shown on the dashboard, by segment id.
 SEGMENT_NAMES = {
