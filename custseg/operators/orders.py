@@ -128,8 +128,11 @@ def rejected_messages(messages: DataFrame, segments: DataFrame) -> DataFrame:
     decoded = messages.select(*ids, decoded_value().alias("_order")).select(
         *ids, F.col("_order").isNull().alias("_undecodable"), F.col("_order.CustomerID").alias("CustomerID")
     )
-    known = segments.select("CustomerID", F.lit(True).alias("_segmented"))
-    tagged = decoded.join(known, "CustomerID", "left")
+    # Messages without a customer match no segment; keys below all customer ids spread them over the join's tasks.
+    nobody = F.lit(-(2**40)) - F.pmod(F.xxhash64(*ids), F.lit(2**20))
+    decoded = decoded.withColumn("_key", F.coalesce(F.col("CustomerID").cast("long"), nobody))
+    known = segments.select(F.col("CustomerID").cast("long").alias("_key"), F.lit(True).alias("_segmented"))
+    tagged = decoded.join(known, "_key", "left")
     reason = (
         F.when(F.col("_undecodable"), "undecodable")
         .when(F.col("CustomerID").isNull(), "no_customer")
