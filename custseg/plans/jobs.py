@@ -16,10 +16,11 @@ from custseg.functions.names import segment_name
 from custseg.operators import cleaning, kmeans, rfm, segments, serving
 from custseg.plans.profiling import rfm_profile
 from custseg.plans.dashboard import segmented_profiles
+from custseg.plans.segmentation import stored_profile
 from custseg.schemas import INVOICE_COLUMNS, K_SEGMENTS, KMEANS_SEED, REFERENCE_DATE
 from custseg.sources.catalog import read_table, shared_dir
 from custseg.sources.invoices import parse_invoice_text
-from custseg.sources.tables import publish_snapshot, publish_tables, read_published
+from custseg.sources.tables import publish_parts, publish_snapshot, publish_tables, read_published
 
 log = logging.getLogger("custseg")
 
@@ -43,17 +44,12 @@ def ingest_invoices(
 ) -> tuple[DataFrame, int]:
     """Validate scanned invoice rows; publish clean lines and a quarantine.
 
-    Each row is classified once; the classified rows are cached so that
-    the clean table and the quarantine come from the same pass. Returns
-    the published clean table and its row count.
+    Each row is classified and written once, clean and rejected lines to
+    folders of their own. Returns the published clean table and its row count.
     """
-    classified = cleaning.classify_lines(scanned).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        clean = classified.where(F.col("Reason").isNull()).select(*CLEAN_COLUMNS)
-        rejects = classified.where(F.col("Reason").isNotNull()).select(*INVOICE_COLUMNS, "Reason")
-        publish_tables(spark, {clean_table: clean, quarantine_table: rejects}, root)
-    finally:
-        classified.unpersist()
+    classified = cleaning.classify_lines(scanned).withColumn("Rejected", F.col("Reason").isNotNull().cast("int"))
+    outputs = {clean_table: (0, CLEAN_COLUMNS), quarantine_table: (1, [*INVOICE_COLUMNS, "Reason"])}
+    publish_parts(spark, classified, "Rejected", outputs, root)
     published = read_published(spark, clean_table)
     count = published.count()
     log.info("ingested %d clean invoice lines into %s", count, clean_table)
@@ -174,7 +170,7 @@ def publish_segment_table(
     spark: SparkSession, data_dir: str, table: str = "customer_segments"
 ) -> DataFrame:
     """Publish the integer k-means segments and read them back."""
-    profile = rfm_profile(spark, data_dir)
+    profile = stored_profile(spark, data_dir)
     model = kmeans.fit_exact_kmeans(profile)
     segs = kmeans.exact_segments(profile, model).select("CustomerID", "SegmentID")
     publish_tables(spark, {table: segs}, tables_root(spark), {table: "CustomerID"})

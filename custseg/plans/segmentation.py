@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from custseg.operators import features, kmeans, segments
 from custseg.plans.profiling import RFM_PROFILE_SQL, rfm_profile
-from custseg.sources.catalog import read_table, run_folder
+from custseg.sources.catalog import read_table, run_folder, written_once
 
 # A saved model used to score customers: deviations of (Recency,
 # Frequency, Monetary) and four centroids in scaled units.
@@ -17,6 +17,11 @@ SAVED_CENTROIDS = [
 ]
 
 
+def stored_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RFM profile from one pass over the invoice lines, for repeated use."""
+    return written_once(rfm_profile(spark, data_dir), "profile")
+
+
 def rfm_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.feature_vectors(rfm_profile(spark, data_dir))
 
@@ -26,13 +31,13 @@ def rfm_scaler_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scaled_rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    profile = rfm_profile(spark, data_dir)
+    profile = stored_profile(spark, data_dir)
     return features.scale_features(profile, features.fit_scaler(profile))
 
 
 def kmeans_exact_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The repeatable integer k-means: one segment per profiled customer."""
-    profile = rfm_profile(spark, data_dir)
+    profile = stored_profile(spark, data_dir)
     return kmeans.exact_segments(profile, kmeans.fit_exact_kmeans(profile))
 
 
@@ -45,7 +50,7 @@ def kmeans_exact_centroids(
     default a new folder under the shared folder) so the assignment can be
     reproduced later with :meth:`ExactKMeansModel.load`.
     """
-    profile = rfm_profile(spark, data_dir)
+    profile = stored_profile(spark, data_dir)
     model = kmeans.fit_exact_kmeans(profile)
     model.save(spark, model_path or f"{run_folder(spark, 'kmeans_exact_centroids')}/model")
     return kmeans.exact_centroids(spark, kmeans.exact_segments(profile, model), model)
@@ -53,7 +58,7 @@ def kmeans_exact_centroids(
 
 def kmeans_mllib_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """MLlib k-means (k = 4, seed 1) on the std-scaled profile; raw ids."""
-    profile = rfm_profile(spark, data_dir)
+    profile = stored_profile(spark, data_dir)
     return kmeans.mllib_segments(profile, kmeans.fit_mllib_kmeans(profile))
 
 
@@ -85,7 +90,7 @@ def canonical_segments(
     if snapshot_id is not None:
         snapshots = snapshots.where(snapshots.snapshot_id == snapshot_id)
     raw = segments.current_segments(snapshots)
-    return segments.canonical_segments(rfm_profile(spark, data_dir), raw)
+    return segments.canonical_segments(stored_profile(spark, data_dir), raw)
 
 
 # DuckDB statements of the scaling and segment reports (test oracles).

@@ -47,3 +47,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared folder."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_dir(spark)}/custseg/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def written_once(rows: DataFrame, job: str) -> DataFrame:
+    """The same rows, computed once and read back from the shared folder.
+
+    For results that several passes use: they do not compute them anew, and
+    neither does the query that returns after the passes are over.
+    """
+    path = run_folder(rows.sparkSession, job)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

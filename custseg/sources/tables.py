@@ -16,6 +16,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 
 def _quote_path(path: str) -> str:
@@ -57,17 +58,37 @@ def publish_tables(
     return folders
 
 
-def _point_table(spark: SparkSession, name: str, folder: str) -> None:
+def publish_parts(
+    spark: SparkSession,
+    rows: DataFrame,
+    part: str,
+    outputs: dict[str, tuple[int, list[str]]],
+    root: str,
+) -> None:
+    """Write ``rows`` once, split by the column ``part``, and point a table at each folder.
+
+    ``outputs`` maps catalog table names to a value of ``part`` and the
+    columns the table shows. A value without rows gives an empty table.
+    """
+    folder = f"{root.rstrip('/')}/{_folder_name('-'.join(outputs))}/{_version_tag()}"
+    rows.write.mode("errorifexists").partitionBy(part).parquet(folder)
+    for name, (value, columns) in outputs.items():
+        schema = StructType([StructField(f.name, f.dataType) for f in rows.select(*columns).schema])
+        _point_table(spark, name, f"{folder}/{part}={value}", schema)
+
+
+def _point_table(spark: SparkSession, name: str, folder: str, schema: StructType | None = None) -> None:
     location = _quote_path(folder)
+    new_schema = schema or spark.read.parquet(folder).schema
     if spark.catalog.tableExists(name):
-        new_schema = spark.read.parquet(folder).schema
         if spark.table(name).schema == new_schema:
             spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
             spark.sql(f"REFRESH TABLE {name}")
             return
         # A changed layout cannot be swapped in place.
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{location}'")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new_schema)
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet LOCATION '{location}'")
 
 
 def read_published(spark: SparkSession, name: str) -> DataFrame:
