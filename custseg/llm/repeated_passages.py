@@ -30,6 +30,8 @@ WINDOW_WORDS = 35
 PAIR_ROUNDS = 5
 #: Windows are filed under symbols of fewer words only where they have no other: short ones recur by chance.
 TELLING_WORDS = 4
+#: The copies of one window are dealt over so many tasks when they look up whether there are others.
+WINDOW_SHARES = 32
 
 
 @dataclass
@@ -184,8 +186,16 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     hits = stored(hits, "shared-stretches")
     whole = hits.where("alike").select("text_key", "first", "size")
     single = hits.where("not alike").select("text_key", "name", "first", F.posexplode("windows").alias("place", "window"))
-    again = single.groupBy("name", "window").count().where("count > 1").drop("count")
-    parts = single.join(again.hint("merge"), ["name", "window"]).select("text_key", (F.col("first") + F.col("place")).alias("first"), F.lit(1).alias("size"))
+    single = single.withColumn("share", F.pmod(F.hash("text_key", "first"), F.lit(WINDOW_SHARES)))
+    again = (
+        single.groupBy("name", "window")
+        .agg(F.count("*").alias("found"), F.bit_or(F.expr("shiftleft(1L, share)")).alias("shares"))
+        .where("found > 1")
+        .select("name", "window", F.explode(F.sequence(F.lit(0), F.lit(WINDOW_SHARES - 1))).alias("share"), "shares")
+        .where(F.getbit("shares", F.col("share")) == 1)
+        .drop("shares")
+    )
+    parts = single.join(again.hint("merge"), ["name", "window", "share"]).select("text_key", (F.col("first") + F.col("place")).alias("first"), F.lit(1).alias("size"))
     return whole.union(parts).groupBy("text_key").agg(F.collect_set(F.struct("first", "size")).alias("spans"))
 
 
