@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from custseg.operators import cleaning
-from custseg.sources.catalog import read_table
+from custseg.sources.catalog import read_table, tables_root
 from custseg.sources.invoices import parse_invoice_text
+from custseg.sources.tables import publish_tables, read_published
 
 
 def invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,8 +33,13 @@ def clean_invoice_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_lines(invoice_lines(spark, data_dir))
 
 
-def invoice_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.rejected_lines(invoice_lines(spark, data_dir))
+def invoice_line_rejects(
+    spark: SparkSession, data_dir: str, table: str = "invoice_line_rejects"
+) -> DataFrame:
+    """Publish the dropped lines with their reason as a quarantine table and read it back."""
+    rejects = cleaning.rejected_lines(invoice_lines(spark, data_dir))
+    publish_tables(spark, {table: rejects}, tables_root(spark))
+    return read_published(spark, table)
 
 
 def clean_line_count(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from custseg.plans.profiling import rfm_profile
 from custseg.plans.dashboard import segmented_profiles
 from custseg.plans.segmentation import stored_profile
 from custseg.schemas import INVOICE_COLUMNS, K_SEGMENTS, KMEANS_SEED, REFERENCE_DATE
-from custseg.sources.catalog import read_table, shared_dir
+from custseg.sources.catalog import read_table, tables_root
 from custseg.sources.invoices import parse_invoice_text
 from custseg.sources.tables import publish_parts, publish_snapshot, publish_tables, read_published
 
@@ -27,11 +27,6 @@ log = logging.getLogger("custseg")
 CLEAN_COLUMNS = INVOICE_COLUMNS + ["TotalPrice", "InvoiceDateTimestamp"]
 
 
-def tables_root(spark: SparkSession) -> str:
-    """Where published tables keep their versions: under the shared folder."""
-    return f"{shared_dir(spark)}/custseg/tables"
-
-
 # ---------------------------------------------------------------- ingest
 
 
