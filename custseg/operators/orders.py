@@ -7,6 +7,8 @@ order is kept; a value that is not a complete JSON object decodes to all
 NULL fields.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -92,9 +94,13 @@ def latest_orders(enriched: DataFrame, n: int = 5) -> DataFrame:
     Ties: InvoiceNo descending, then TotalPrice descending with NULL last,
     then CustomerID ascending.
     """
+    return newest_orders(with_event_time(enriched), n)
+
+
+def newest_orders(timed: DataFrame, n: int) -> DataFrame:
+    """The order of the live feed over enriched orders that have an EventTime column."""
     return (
-        with_event_time(enriched)
-        .where(F.col("EventTime").isNotNull())
+        timed.where(F.col("EventTime").isNotNull())
         .select("CustomerID", "InvoiceNo", "TotalPrice", "SegmentID", "EventTime")
         .orderBy(
             F.col("EventTime").desc(),
@@ -106,14 +112,15 @@ def latest_orders(enriched: DataFrame, n: int = 5) -> DataFrame:
     )
 
 
-def encode_orders(orders: DataFrame) -> DataFrame:
+def encode_orders(orders: DataFrame, columns: Sequence[str] = ORDER_COLUMNS) -> DataFrame:
     """Orders as keyed messages: key = CustomerID text, value = JSON object.
 
-    NULL fields are left out of the JSON object; TotalPrice is not sent.
+    The object holds ``columns``, by default those of an order as it arrives;
+    NULL fields are left out.
     """
     return orders.select(
         F.col("CustomerID").cast("string").alias("key"),
-        F.to_json(F.struct(*[F.col(c) for c in ORDER_COLUMNS])).alias("value"),
+        F.to_json(F.struct(*columns)).alias("value"),
     )
 
 

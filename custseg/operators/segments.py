@@ -19,6 +19,25 @@ def current_segments(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def segment_migration(snapshots: DataFrame) -> DataFrame:
+    """Customers whose segment differs between the two newest snapshots.
+
+    One row per customer present in both with different segments: the old and
+    the new id and name. Fewer than two snapshots give no rows.
+    """
+    newest = snapshots.select(F.max("snapshot_id")).scalar()
+    earlier = snapshots.where(F.col("snapshot_id") < newest)
+    old = current_segments(earlier).toDF("CustomerID", "OldSegmentID")
+    new = current_segments(snapshots).toDF("CustomerID", "NewSegmentID")
+    return old.join(new, "CustomerID").where("OldSegmentID <> NewSegmentID").select(
+        "CustomerID",
+        "OldSegmentID",
+        segment_name("OldSegmentID").alias("OldSegmentName"),
+        "NewSegmentID",
+        segment_name("NewSegmentID").alias("NewSegmentName"),
+    )
+
+
 def named_segments(segments: DataFrame) -> DataFrame:
     """CustomerID, SegmentID and the segment's dashboard label."""
     return segments.select(

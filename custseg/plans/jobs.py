@@ -246,3 +246,34 @@ def refresh_dashboard(
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the dashboard tables from invoice lines and the newest segments."""
     return refresh_dashboard(spark, segmented_profiles(spark, data_dir), tables_root(spark))
+
+
+def serve_tables(
+    spark: SparkSession,
+    profile_table: str,
+    segment_table: str,
+    requests: DataFrame,
+    answer_table: str,
+    root: str,
+) -> DataFrame:
+    """Answer the dashboard from published tables, without the invoice lines.
+
+    Publishes one answer per lookup request as ``answer_table`` and returns
+    the segment summary.
+    """
+    published = read_published(spark, segment_table)
+    publish_tables(spark, {answer_table: serving.lookup_customers(requests, published)}, root)
+    return serving.segment_summary(serving.segmented_profiles(read_published(spark, profile_table), published))
+
+
+def serve_published_tables(spark: SparkSession, data_dir: str, answer_table: str = "lookup_answers") -> DataFrame:
+    """Publish the exact segmentation of the exports and answer the dashboard from its tables."""
+    batch_segmentation_exact(spark, data_dir)
+    return serve_tables(
+        spark,
+        "customer_exact_rfm_profile",
+        "customer_exact_segments",
+        read_table(spark, data_dir, "lookup_requests"),
+        answer_table,
+        tables_root(spark),
+    )

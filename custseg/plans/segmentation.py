@@ -62,6 +62,24 @@ def kmeans_mllib_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return kmeans.mllib_segments(profile, kmeans.fit_mllib_kmeans(profile))
 
 
+def kmeans_mllib_centroids(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
+    """Centroids and member counts of the MLlib k-means.
+
+    The fitted pipeline, deviations included, is saved to ``model_path`` (by
+    default a new folder under the shared folder) to score customers later.
+    """
+    profile = stored_profile(spark, data_dir)
+    model = kmeans.fit_mllib_kmeans(profile)
+    model.save(model_path or f"{run_folder(spark, 'kmeans_mllib_centroids')}/model")
+    return kmeans.mllib_centroids(kmeans.mllib_segments(profile, model), model)
+
+
+def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.segment_migration(read_table(spark, data_dir, "segment_snapshots"))
+
+
 def assign_to_centroids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every profiled customer with the saved model above."""
     return kmeans.assign_to_centroids(rfm_profile(spark, data_dir), SAVED_STDS, SAVED_CENTROIDS)
@@ -135,4 +153,14 @@ SEGMENT_NAMES_SQL = f"""
 SELECT CustomerID, SegmentID, {SEGMENT_NAME_SQL} AS SegmentName FROM ({CURRENT_SEGMENTS_SQL})
 """
 
+SEGMENT_MIGRATION_SQL = f"""
+WITH s AS (SELECT *, dense_rank() OVER (ORDER BY snapshot_id DESC) AS age FROM segment_snapshots),
+named AS (SELECT customer_id, age, SegmentID, {SEGMENT_NAME_SQL} AS name
+          FROM (SELECT customer_id, age, segment_id AS SegmentID FROM s WHERE age <= 2))
+SELECT o.customer_id AS CustomerID, o.SegmentID AS OldSegmentID, o.name AS OldSegmentName,
+       n.SegmentID AS NewSegmentID, n.name AS NewSegmentName
+FROM named o JOIN named n ON o.customer_id = n.customer_id AND o.age = 2 AND n.age = 1
+WHERE o.SegmentID <> n.SegmentID
+"""
+
 SEGMENT_PREVIEW_SQL = f"SELECT * FROM ({CURRENT_SEGMENTS_SQL}) ORDER BY CustomerID LIMIT 5"

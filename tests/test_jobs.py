@@ -85,3 +85,29 @@ def test_ingest_with_no_rejected_line_gives_an_empty_quarantine(spark, scratch):
     clean, count = jobs.ingest_invoices(spark, line, "one_clean", "one_rejected", scratch)
     assert count == 1 and clean.first()["TotalPrice"] == 3.0
     assert spark.table("one_rejected").count() == 0
+
+
+def test_dashboard_is_served_from_the_published_tables(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    summary = jobs.serve_published_tables(spark, folder, "served_answers").collect()
+    published = spark.table("customer_exact_segments")
+    sizes = {r["SegmentID"]: r["count"] for r in published.groupBy("SegmentID").count().collect()}
+    assert [(r["SegmentID"], r["TotalCustomers"]) for r in summary] == sorted(sizes.items())
+    answers = spark.table("served_answers")
+    assert answers.count() == read_table(spark, folder, "lookup_requests").count()
+    segments = by_customer(published, "SegmentID")
+    assert all((r["SegmentID"],) == segments.get(r["CustomerID"], (-1,)) for r in answers.collect())
+
+
+def test_mllib_centroids_are_nearest_to_their_members(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    centroids = {r["SegmentID"]: r for r in segmentation.kmeans_mllib_centroids(spark, folder).collect()}
+    chosen = by_customer(segmentation.kmeans_mllib_segments(spark, folder), "SegmentID")
+    points = by_customer(segmentation.scaled_rfm_features(spark, folder), "ScaledRecency", "ScaledFrequency", "ScaledMonetary")
+
+    def distance(customer, segment):
+        return sum((x - c) ** 2 for x, c in zip(points[customer], centroids[segment][1:4]))
+
+    for customer, (segment,) in chosen.items():
+        assert distance(customer, segment) <= min(distance(customer, s) for s in centroids) + 1e-9
+    assert {s: r["Customers"] for s, r in centroids.items()} == {s: list(chosen.values()).count((s,)) for s in centroids}

@@ -22,6 +22,7 @@ CASES = [
     (segmentation.scaled_rfm_features, segmentation.SCALED_FEATURES_SQL),
     (segmentation.assign_to_centroids, segmentation.ASSIGN_TO_CENTROIDS_SQL),
     (segmentation.current_segments, segmentation.CURRENT_SEGMENTS_SQL),
+    (segmentation.segment_migration, segmentation.SEGMENT_MIGRATION_SQL),
     (segmentation.segment_names, segmentation.SEGMENT_NAMES_SQL),
     (dashboard.segmented_profiles, dashboard.SEGMENTED_PROFILES_SQL),
     (dashboard.platform_kpis, dashboard.PLATFORM_KPIS_SQL),
