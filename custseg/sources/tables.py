@@ -8,7 +8,8 @@ left in place; retention is the operator's choice.
 
 ``publish_snapshot`` keeps a table partitioned by snapshot id and swaps in
 one snapshot at a time with a dynamic partition overwrite, so other
-snapshots are untouched and a rerun replaces rather than duplicates.
+snapshots are untouched and a rerun replaces rather than duplicates. While
+an existing snapshot is replaced, readers may briefly find it missing.
 """
 
 import uuid
@@ -115,9 +116,10 @@ def publish_snapshot(spark: SparkSession, name: str, rows: DataFrame) -> None:
 
     ``rows`` has ``snapshot_id, customer_id, segment_id, published_at``.
     Snapshots not in ``rows`` are left as they are. The write runs in
-    dynamic partition overwrite mode: new files are staged and each
-    snapshot folder is swapped in at commit, so readers see either the old
-    or the new snapshot.
+    dynamic partition overwrite mode: new files are staged, and at commit the
+    old folder is deleted and the new one renamed. A new id appears at once;
+    a replaced one is missing for a moment, and until a rerun if the job
+    fails just then.
     """
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(key)
