@@ -27,9 +27,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates: the one with the least id."""
-    copies = near_duplicates(docs).where("class_id < doc_id").select("doc_id").distinct()
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(*COLUMNS)
+    """One row of each class of near duplicates: the one with the least id.
+
+    Rows are told apart by id and text, so that rows without an id and different
+    texts under one id are compared like all others. Of equal rows one stays.
+    """
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    classes = near_duplicates(keyed.select(F.col("row_key").alias("doc_id"), "text")).toDF("row_key", "class_id").distinct()
+    ids = keyed.select("row_key", "doc_id").distinct()
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key"))["row_key"]
+    kept = classes.join(ids, "row_key").groupBy("class_id").agg(least.alias("row_key")).select("row_key")
+    return keyed.join(kept.hint("merge"), "row_key", "left_semi").dropDuplicates(["row_key"]).select(*COLUMNS)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

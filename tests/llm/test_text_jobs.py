@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from custseg.llm import chat, license_scan, mixing, near_duplicates, neighbours, packing, quality_model, quality_rules, repeated_passages, web_archive
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -63,6 +64,16 @@ def test_repeated_passages_match_brute_force(docs):
         assert (row["n_words"], row["n_removed"], row["score"]) == (len(words), len(covered), "kept")
 
 
+def test_one_row_of_each_class_keeps_its_text(spark):
+    one, other, short = prose("one", 90), prose("other", 90), prose("short", 20)
+    # Made up for the test: rows repeated in full, without an id, or with different texts under one id.
+    rows = [(1, one), (1, one), (2, one), (None, one), (None, other), (None, other), (3, short), (3, prose("third", 90)), (4, ""), (4, ""), (5, "")]
+    docs = spark.createDataFrame([(i, text, "en", "s", len(text)) for i, text in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.cut_repeats(spark, corpus_pipeline.keep_one_of_each(spark, docs, ""), "").collect()
+    expected = [(1, one), (None, other), (3, short), (3, prose("third", 90)), (4, ""), (5, "")]
+    assert Counter((row["doc_id"], row["text"]) for row in kept) == Counter(expected)
+
+
 def test_near_duplicates_group_copies_only(docs):
     classes = {row["doc_id"]: row["class_id"] for row in near_duplicates.near_duplicates(docs).collect()}
     assert classes == {i: i for i in range(len(TEXTS))} | {6: 5, 10: 9}
