@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
@@ -31,6 +32,8 @@ END_TOKEN = 2
 TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Groups into which the pieces of one length are dealt to be numbered.
 NUMBERING_GROUPS = 64
+#: Texts with so many characters of white space in a row are left to the slower tokenizer.
+LONG_SPACE = 50_000
 
 #: How byte-level vocabularies of this kind split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -47,25 +50,34 @@ def byte_ranks(vocabulary: Mapping[str, int]) -> dict[bytes, int]:
 def load_encoder(description: str) -> Callable[[str], list[int]]:
     """A function from a text to its tokens, for a tokenizer description in JSON.
 
-    Special tokens written in a text are ordinary text. Plain byte-level
+    Special tokens written in a text get their own numbers. Plain byte-level
     vocabularies run on a library that is several times as fast and gives the
-    same tokens; others run on the one the description is made for.
+    same tokens, but for texts with special tokens or with very long runs of
+    white space, on which it fails. These texts and other vocabularies run on
+    the library that the description is made for.
     """
+    from tokenizers import Tokenizer
+
     settings = json.loads(description)
+    tokenizer = Tokenizer.from_str(description)
+    exact = lambda text: tokenizer.encode(text, add_special_tokens=False).ids
     splitting, model = settings.get("pre_tokenizer") or {}, settings["model"]
     plain = splitting.get("type") == "ByteLevel" and splitting.get("use_regex", True) and not splitting.get("add_prefix_space", True)
-    if plain and settings.get("normalizer") is None and model["type"] == "BPE" and not model.get("ignore_merges"):
-        import tiktoken
+    if not plain or settings.get("normalizer") is not None or model["type"] != "BPE" or model.get("ignore_merges"):
+        return exact
 
-        special = {token["content"] for token in settings["added_tokens"]}
-        ranks = byte_ranks({text: number for text, number in model["vocab"].items() if text not in special})
-        return tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    import tiktoken
 
-    from tokenizers import Tokenizer
+    added = [token["content"] for token in settings["added_tokens"]]
+    ranks = byte_ranks({text: number for text, number in model["vocab"].items() if text not in added})
+    fast = tiktoken.Encoding("text", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    long_space = re.compile(rf"\s{{{LONG_SPACE}}}")
 
-    tokenizer = Tokenizer.from_str(description)
-    tokenizer.encode_special_tokens = True
-    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    def encode(text: str) -> list[int]:
+        unusual = any(token in text for token in added) or len(text) >= LONG_SPACE and long_space.search(text)
+        return exact(text) if unusual else fast(text)
+
+    return encode
 
 
 _ENCODERS: dict[str, Callable[[str], list[int]]] = {}

@@ -88,7 +88,6 @@ def test_packing_keeps_every_token_in_place(docs):
 
     path = packing.tokenizer_file()
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     pieces = packing.cut_documents(docs, path).collect()
     whole = {}
     for row in sorted(pieces, key=lambda row: (row["doc_id"], row["piece"])):
@@ -107,6 +106,17 @@ def test_packing_keeps_every_token_in_place(docs):
     assert len(packed) == len(pieces) and max(ends.values()) <= 1024
 
 
+def test_odd_texts_get_the_tokens_of_the_description():
+    from tokenizers import Tokenizer
+
+    with open(packing.tokenizer_file(), encoding="utf-8") as file:
+        description = file.read()
+    encode, tokenizer = packing.load_encoder(description), Tokenizer.from_str(description)
+    assert 50256 in encode("a <|endoftext|> b")
+    for text in ("a <|endoftext|> b", "a" + " " * 1_000_000 + "b", "\n" * 1_000_000, "a" + " \n" * 20_000 + "b"):
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_plan_fills_gaps_exactly():
     plan = packing.plan_sequences({6: 2, 4: 1, 3: 1, 1: 1}, capacity=10)
     assert len(set(plan.sequences.tolist())) == 2
