@@ -160,14 +160,13 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for first, last in slices(batch["text"]):
                 found = file_windows(find_words(batch["text"][first:last]))
-                short = (found.windows >> np.uint64(32)).astype(np.uint32).view(np.int32)
                 bounds = np.concatenate([[0], np.cumsum(found.size)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch["text_key"][first:last].take(pa.array(found.texts)),
                         as_longs(found.names),
                         pa.array(found.first.astype(np.int32)),
-                        pa.ListArray.from_arrays(pa.array(bounds), pa.array(short)),
+                        pa.ListArray.from_arrays(pa.array(bounds), as_longs(found.windows)),
                     ],
                     names=["text_key", "name", "first", "windows"],
                 )
@@ -179,7 +178,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
         .where("found > 1")
         .select("name", "alike")
     )
-    filed = docs.mapInArrow(stretches, "text_key long, name long, first int, windows array<int>")
+    filed = docs.mapInArrow(stretches, "text_key long, name long, first int, windows array<long>")
     hits = filed.join(stored(shared, "shared-symbols").hint("merge"), "name").select(
         "text_key", "name", "first", F.size("windows").alias("size"), "alike", F.when(~F.col("alike"), F.col("windows")).alias("windows")
     )

@@ -64,6 +64,13 @@ def test_repeated_passages_match_brute_force(docs):
         assert (row["n_words"], row["n_removed"], row["score"]) == (len(words), len(covered), "kept")
 
 
+def test_windows_alike_in_half_their_bits_are_kept(spark):
+    line = prose("line 39", 20)
+    texts = [f"{prose(f'before {i}', 25)} {line} {prose(f'after {i}', 25)}" for i in (12165, 8879, 805, 19807, 12378, 17382)]
+    found = repeated_passages.remove_repeats(spark.createDataFrame([(text,) for text in texts], "text string")).collect()
+    assert [row["n_removed"] for row in found] == [0] * 6
+
+
 def test_one_row_of_each_class_keeps_its_text(spark):
     one, other, short = prose("one", 90), prose("other", 90), prose("short", 20)
     # Made up for the test: rows repeated in full, without an id, or with different texts under one id.
