@@ -73,26 +73,29 @@ def sequence_hashes(numbers: np.ndarray, starts: np.ndarray, ends: np.ndarray) -
     return mix((sums[ends] - sums[starts]) * _powers(_INVERSE, len(numbers) + 1)[starts])
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Row ranges of about SLICE_BYTES of text each; a longer text stands alone."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Row ranges of about size bytes of text each; a longer text stands alone."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)
     total = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(total, total[first] + SLICE_BYTES, "right")) - 1)
+        last = max(first + 1, int(np.searchsorted(total, total[first] + size, "right")) - 1)
         yield first, last
         first = last
 
 
-def find_words(texts: pa.Array) -> Words:
-    """The words of all texts; a null text has none."""
+def find_words(texts: pa.Array, between: np.ndarray = _SPACE) -> Words:
+    """The words of all texts; a null text has none.
+
+    between says of each byte value whether it stands between words.
+    """
     texts = texts.cast(pa.large_binary()).fill_null(b"")
     _, bounds, data = texts.buffers()
     text_starts = np.frombuffer(bounds, np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data or b"", np.uint8)[text_starts[0] : text_starts[-1]]
     text_starts = text_starts - text_starts[0]
 
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     last = inside.copy()
