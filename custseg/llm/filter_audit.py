@@ -18,7 +18,7 @@ from math import factorial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from custseg.llm.storage import stored
@@ -48,13 +48,7 @@ def count_words(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for first, last in slices(batch["text"], SHARD_BYTES):
                 found = find_words(batch["text"][first:last])
-                lengths = found.ends - found.starts
-                inside = np.zeros(len(found.data) + 1, np.int8)
-                inside[found.starts] = 1
-                inside[found.ends] -= 1
-                letters = found.data[np.cumsum(inside[:-1], dtype=np.int8).astype(bool)]
-                bounds = np.concatenate([[0], np.cumsum(lengths)])
-                words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(letters.tobytes())]).dictionary_encode()
+                words = found.distinct()
                 width = max(len(words.dictionary), 1)
                 owners = np.repeat(np.arange(last - first), np.diff(found.offsets))
                 cells, counts = np.unique(owners * width + words.indices.to_numpy(), return_counts=True)
@@ -84,21 +78,37 @@ def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     shards = stored(count_words(docs).withColumn("shard", F.monotonically_increasing_id()), "word-counts")
     words = shards.select("shard", F.posexplode("words").alias("place", "word"))
     dictionary = stored(words.select("word").distinct().withColumn("number", F.monotonically_increasing_id()), "dictionary")
-    found = words.join(dictionary.hint("merge"), "word").groupBy("shard").agg(F.array_sort(F.collect_list(F.struct("place", "number")))["number"].alias("numbers"))
-    numbered = shards.drop("words").join(found.hint("merge"), "shard", "left")
-    columns = F.transform(F.array("numbers"), lambda numbers: F.transform("columns", lambda column: F.get(numbers, column)))[0]
-    return numbered.withColumn("columns", columns).drop("numbers", "shard"), dictionary
+    found = words.join(dictionary.hint("merge"), "word").groupBy("shard").agg(F.collect_list(F.struct("place", "number")).alias("found"))
+    matrix = shards.drop("words").join(found.hint("merge"), "shard", "left").drop("shard")
+
+    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                shard = batch.slice(i, 1)
+                place, number = (values.to_numpy() for values in shard["found"].flatten().flatten())
+                numbers = np.empty(len(place), np.int64)
+                numbers[place] = number
+                columns = pa.array([numbers[shard["columns"].flatten().to_numpy()]], pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([shard["document"], shard["starts"], columns, shard["counts"]], names=["document", "starts", "columns", "counts"])
+
+    layout = matrix.select("document", "starts", F.col("columns").cast("array<long>"), "counts").schema
+    return matrix.mapInArrow(renumber, layout), dictionary
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
     """Each text's document struct with n_words (its row sum) and n_distinct (its number of values)."""
 
-    def totals(document: Column, i: Column) -> Column:
-        start, end = F.get("starts", i), F.get("starts", i + 1)
-        row_sum = F.aggregate(F.slice("counts", start + 1, end - start), F.lit(0).cast("long"), lambda total, count: total + count)
-        return F.struct(document.alias("document"), row_sum.alias("n_words"), F.size(F.slice("columns", start + 1, end - start)).alias("n_distinct"))
-
-    return matrix.select(F.inline(F.transform("document", totals)))
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                shard = batch.slice(i, 1)
+                starts = shard["starts"].flatten().to_numpy()
+                sums = np.concatenate([[0], np.cumsum(shard["counts"].flatten().to_numpy(), dtype=np.int64)])[starts]
+                filled = np.concatenate([[0], np.cumsum(shard["columns"].flatten().is_valid().to_numpy(zero_copy_only=False))])[starts]
+                yield pa.RecordBatch.from_arrays([shard["document"].flatten(), pa.array(np.diff(sums)), pa.array(np.diff(filled))], names=["document", "n_words", "n_distinct"])
+
+    kept = matrix.schema["document"].dataType.elementType
+    return matrix.mapInArrow(add, f"document {kept.simpleString()}, n_words long, n_distinct long")
 
 
 def failed_filters(docs: DataFrame) -> DataFrame:

@@ -79,14 +79,9 @@ def feature_buckets(texts: pa.Array, buckets: int = BUCKETS) -> tuple[np.ndarray
     ASCII, with A-Z in lower case. Features are all runs of one to three words.
     """
     words = find_words(texts, _BETWEEN)
-    data = _LOWER[words.data].tobytes()
-    known: dict[bytes, tuple[int, int]] = {}
-    sums = np.empty((len(words.starts), 2), np.uint32)
-    for k, (start, end) in enumerate(zip(words.starts.tolist(), words.ends.tolist())):
-        word = data[start:end]
-        if word not in known:
-            known[word] = zlib.crc32(word), zlib.crc32(b" " + word)
-        sums[k] = known[word]
+    spelled = words.distinct(_LOWER[words.data])
+    sums = np.array([(zlib.crc32(word), zlib.crc32(b" " + word)) for word in spelled.dictionary.to_pylist()], np.uint32).reshape(-1, 2)
+    sums = sums[spelled.indices.to_numpy()]
     alone, after = sums[:, 0], sums[:, 1]
     lengths = words.ends - words.starts + 1
     counts = np.diff(words.offsets)

@@ -49,6 +49,17 @@ class Words:
         np.cumsum(_BYTE_CODES[data] * powers[:-1], out=sums[1:])
         return mix((sums[self.ends] - sums[self.starts]) * _powers(_INVERSE, len(data) + 1)[self.starts])
 
+    def distinct(self, data: np.ndarray | None = None) -> pa.DictionaryArray:
+        """The words as bytes, each different one held once."""
+        data = self.data if data is None else data
+        edges = np.zeros(len(data) + 1, np.int8)
+        edges[self.starts] += 1
+        edges[self.ends] -= 1
+        letters = data[np.cumsum(edges[:-1], dtype=np.int8).astype(bool)]
+        bounds = np.concatenate([[0], np.cumsum(self.ends - self.starts, dtype=np.int64)])
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(letters.tobytes())]
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(self.starts), buffers).dictionary_encode()
+
 
 _POWERS: dict[int, np.ndarray] = {}
 
