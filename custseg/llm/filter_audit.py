@@ -18,7 +18,7 @@ from math import factorial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from custseg.llm.storage import stored
@@ -26,6 +26,8 @@ from custseg.llm.words import find_words, slices
 
 #: Texts of a shard of the matrix have about this many bytes; a longer text is a shard of its own.
 SHARD_BYTES = 8 << 20
+#: Groups of words that are numbered each by itself.
+WORD_GROUPS = 1 << 16
 
 LEAST_WORDS = 200
 LEAST_DISTINCT_PER_CENT = 50
@@ -76,23 +78,25 @@ def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     A null text has an empty row.
     """
     shards = stored(count_words(docs).withColumn("shard", F.monotonically_increasing_id()), "word-counts")
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    dictionary = stored(words.select("word").distinct().withColumn("number", F.monotonically_increasing_id()), "dictionary")
-    found = words.join(dictionary.hint("merge"), "word").groupBy("shard").agg(F.collect_list(F.struct("place", "number")).alias("found"))
-    matrix = shards.drop("words").join(found.hint("merge"), "shard", "left").drop("shard")
-
-    def renumber(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                shard = batch.slice(i, 1)
-                place, number = (values.to_numpy() for values in shard["found"].flatten().flatten())
-                numbers = np.empty(len(place), np.int64)
-                numbers[place] = number
-                columns = pa.array([numbers[shard["columns"].flatten().to_numpy()]], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([shard["document"], shard["starts"], columns, shard["counts"]], names=["document", "starts", "columns", "counts"])
-
-    layout = matrix.select("document", "starts", F.col("columns").cast("array<long>"), "counts").schema
-    return matrix.mapInArrow(renumber, layout), dictionary
+    # Numbers are given group by group, so that no task has to know all words.
+    words = shards.select("shard", F.posexplode("words").alias("place", "word")).withColumn("group", F.pmod(F.xxhash64("word"), F.lit(WORD_GROUPS)))
+    number = F.col("group") * (1 << 40) + F.dense_rank().over(Window.partitionBy("group").orderBy("word"))
+    numbered = words.withColumn("number", number)
+    kept = shards.schema["document"].dataType.simpleString()
+
+    def renumber(shard: pa.Table, found: pa.Table) -> pa.Table:
+        numbers = np.empty(found.num_rows, np.int64)
+        numbers[found["place"].to_numpy()] = found["number"].to_numpy()
+        columns = numbers[shard["columns"].combine_chunks().flatten().to_numpy()]
+        return shard.select(["document", "starts", "counts"]).add_column(2, "columns", [pa.array([columns], pa.list_(pa.int64()))])
+
+    matrix = (
+        shards.drop("words")
+        .groupBy("shard")
+        .cogroup(numbered.select("shard", "place", "number").groupBy("shard"))
+        .applyInArrow(renumber, f"document {kept}, starts array<int>, columns array<long>, counts array<int>")
+    )
+    return matrix, numbered.select("word", "number").distinct()
 
 
 def row_totals(matrix: DataFrame) -> DataFrame:
