@@ -9,9 +9,10 @@ NULL fields.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from custseg.functions.evaluation import once
 from custseg.functions.times import event_time
 from custseg.schemas import NO_SEGMENT, ORDER_COLUMNS, ORDER_SCHEMA
 
@@ -34,13 +35,14 @@ def decoded_value(value_col: str = "value"):
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     read = F.from_json(text, _ORDER_DDL, _STRICT)
 
-    def member(name: str):
+    def member(read: Column, name: str) -> Column:
         value = read.getField(name)
         if name not in _TEXT_FIELDS:
             return value.alias(name)
         return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string")).alias(name)
 
-    return F.when(complete & alone, F.struct(*map(member, ORDER_COLUMNS)))
+    order = once(read, lambda read: F.struct(*[member(read, name) for name in ORDER_COLUMNS]))
+    return F.when(complete & alone, order)
 
 
 def decode_orders(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

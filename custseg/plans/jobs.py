@@ -182,12 +182,21 @@ def snapshot_rows(named: DataFrame, snapshot_id: int) -> DataFrame:
     )
 
 
+def fit_named_kmeans(profile: DataFrame) -> kmeans.ExactKMeansModel:
+    """The integer k-means with the ids that make the fixed segment names true of its clusters."""
+    model = kmeans.fit_exact_kmeans(profile)
+    model.canonical = segments.canonical_mapping(segments.cluster_means(profile, kmeans.exact_segments(profile, model)))
+    return model
+
+
+def score_segments(profile: DataFrame, model: kmeans.ExactKMeansModel) -> DataFrame:
+    """CustomerID and SegmentID by a model of :func:`fit_named_kmeans`."""
+    return segments.renumber(kmeans.exact_segments(profile, model), model.canonical).select("CustomerID", "SegmentID")
+
+
 def exact_named_segments(profile: DataFrame) -> DataFrame:
     """Integer k-means segments renumbered by the clusters' RFM profiles."""
-    model = kmeans.fit_exact_kmeans(profile)
-    raw = kmeans.exact_segments(profile, model).select("CustomerID", "SegmentID")
-    mapping = segments.canonical_mapping(segments.cluster_means(profile, raw))
-    return segments.renumber(raw, mapping).select("CustomerID", "SegmentID")
+    return score_segments(profile, fit_named_kmeans(profile))
 
 
 def append_segment_snapshot(

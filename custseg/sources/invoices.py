@@ -9,6 +9,8 @@ are NULL, extra fields are ignored, empty fields are NULL, and text keeps
 its case, accents and white space.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +23,10 @@ CSV_DEFAULTS = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
 _TEXT_DDL = ", ".join(f"{name} STRING" for name in INVOICE_COLUMNS)
 
 
-def type_invoice_fields(text_rows: DataFrame) -> DataFrame:
-    """Give the eight text columns of an export their types, strictly."""
+def type_invoice_fields(text_rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Give the eight text columns of an export their types, strictly; ``keep`` names other columns to carry along."""
     return text_rows.select(
+        *keep,
         F.col("InvoiceNo"),
         F.col("StockCode"),
         F.col("Description"),
@@ -58,19 +61,21 @@ def parse_invoice_text(
     line_col: str = "line",
     line_no_col: str = "line_no",
     header: bool = True,
+    keep: Sequence[str] = (),
     **options,
 ) -> DataFrame:
     """Parse export files held as one row per text line.
 
     ``lines`` has the text of each line (without its line break) and its
     1-based number within its file. Line 1 is the header when ``header`` is
-    set; blank lines give no row, as in the file reader; a repeated header
-    further down gives a row like any other line.
+    set; empty lines give no row; a repeated header further down gives a row
+    like any other line. ``keep`` names columns of ``lines`` to carry along,
+    such as the file's name.
     """
     rows = lines
     if header:
         rows = rows.where(F.col(line_no_col) > 1)
-    rows = rows.where(F.trim(F.col(line_col)) != "")
+    rows = rows.where(F.col(line_col) != "")
     csv_options = {**CSV_DEFAULTS, **{k: str(v) for k, v in options.items()}}
-    parsed = rows.select(F.from_csv(F.col(line_col), _TEXT_DDL, csv_options).alias("r"))
-    return type_invoice_fields(parsed.select("r.*"))
+    parsed = rows.select(*keep, F.from_csv(F.col(line_col), _TEXT_DDL, csv_options).alias("r"))
+    return type_invoice_fields(parsed.select(*keep, "r.*"), keep)

@@ -45,6 +45,14 @@ def publish_tables(
     optionally names a column per table to sort rows by within each file,
     so point lookups skip row groups. Returns the folder of each version.
     """
+    folders = write_versions(outputs, root, sort_by)
+    for name, folder in folders.items():
+        point_table(spark, name, folder)
+    return folders
+
+
+def write_versions(outputs: dict[str, DataFrame], root: str, sort_by: dict[str, str] | None = None) -> dict[str, str]:
+    """Write each DataFrame to a new version folder of its table; returns the folders."""
     sort_by = sort_by or {}
     tag = _version_tag()
     folders = {}
@@ -54,8 +62,6 @@ def publish_tables(
             df = df.sortWithinPartitions(sort_by[name])
         df.write.mode("errorifexists").parquet(folder)
         folders[name] = folder
-    for name, folder in folders.items():
-        _point_table(spark, name, folder)
     return folders
 
 
@@ -75,10 +81,11 @@ def publish_parts(
     rows.write.mode("errorifexists").partitionBy(part).parquet(folder)
     for name, (value, columns) in outputs.items():
         schema = StructType([StructField(f.name, f.dataType) for f in rows.select(*columns).schema])
-        _point_table(spark, name, f"{folder}/{part}={value}", schema)
+        point_table(spark, name, f"{folder}/{part}={value}", schema)
 
 
-def _point_table(spark: SparkSession, name: str, folder: str, schema: StructType | None = None) -> None:
+def point_table(spark: SparkSession, name: str, folder: str, schema: StructType | None = None) -> None:
+    """Make the catalog table ``name`` show a version folder."""
     location = _quote_path(folder)
     new_schema = schema or spark.read.parquet(folder).schema
     if spark.catalog.tableExists(name):
