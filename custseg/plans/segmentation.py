@@ -1,8 +1,10 @@
 """Feature scaling, clustering and segment-table reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from custseg.operators import features, kmeans, segments
+from custseg.operators import features, kmeans, segment_counts, segments
 from custseg.plans.profiling import RFM_PROFILE_SQL, rfm_profile
 from custseg.sources.catalog import read_table, run_folder, written_once
 
@@ -76,6 +78,13 @@ def kmeans_mllib_centroids(
     return kmeans.mllib_centroids(kmeans.mllib_segments(profile, model), model)
 
 
+def compare_segment_counts(
+    spark: SparkSession, data_dir: str, counts: Sequence[int] = segment_counts.SEGMENT_COUNTS
+) -> DataFrame:
+    """Cost and separation of k-means for each number of segments, to choose one."""
+    return segment_counts.compare_counts(written_once(scaled_rfm_features(spark, data_dir), "scaled_features"), counts)
+
+
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.segment_migration(read_table(spark, data_dir, "segment_snapshots"))
 
