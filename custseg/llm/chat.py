@@ -22,26 +22,38 @@ def rotate_speakers(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame
 
     turns has conv_id, turn, role (who speaks) and text. learned lists the
     start and end, counted in characters of text, of the speaker's own words.
-    Turns are put in order of turn, then role and text; repeated rows count
-    once, a null text is empty, and a null role is an unnamed user without a
-    point of view. Marks of turns within a text are broken up by a space. Turns
-    without conv_id form one dialogue. Other columns are not used.
+    Turns are put in order of turn, then role and text; those without a number
+    come first. Repeated rows count once, a null text is empty, and a null role
+    is an unnamed user without a point of view. Marks of turns within a text or
+    a name are broken up by a space. Turns without conv_id form one dialogue.
+    Other columns are not used.
+
+    A dialogue of more than part_turns turns is rendered in parts of so many.
+    Every speaker gets a rendering of every part, and the instructions among
+    the first part's turns open the later parts as well.
     """
-    marks = F.regexp_replace(F.coalesce("text", F.lit("")), r"<\|(im_start|im_end)\|>", "<| $1|>")
-    clean = turns.select("conv_id", "turn", F.col("role").alias("speaker"), marks.alias("text")).distinct()
-    # Stretches of turn numbers spread a very long dialogue over tasks; none is gathered beyond part_turns.
-    stretch = F.floor(F.col("turn") / part_turns)
-    place = F.row_number().over(Window.partitionBy("conv_id", stretch).orderBy("turn", "speaker", "text"))
-    parts = (
-        clean.withColumn("part", F.struct(stretch.alias("stretch"), F.floor((place - 1) / part_turns).alias("within")))
-        .groupBy("conv_id", "part")
-        .agg(F.array_sort(F.collect_list(F.struct("turn", "speaker", "text"))).alias("turns"))
+    plain = lambda column: F.regexp_replace(column, r"<\|(im_start|im_end)\|>", "<| $1|>")
+    clean = turns.select(F.struct("conv_id").alias("dialogue"), "turn", F.col("role").alias("speaker"), plain(F.coalesce("text", F.lit(""))).alias("text")).distinct()
+
+    # Turns are numbered by their order. One task orders a stretch of turn numbers; the sizes of those before it say where it starts.
+    without_number = F.lit(-(1 << 60)) - F.pmod(F.xxhash64("speaker", "text"), F.lit(1024))
+    placed = clean.withColumn("stretch", F.coalesce(F.floor(F.col("turn") / part_turns), without_number))
+    earlier = Window.partitionBy("dialogue").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("dialogue", "stretch").count().select("dialogue", "stretch", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("dialogue", "stretch").orderBy("turn", "speaker", "text"))
+    ordered = placed.join(starts, ["dialogue", "stretch"]).withColumn("place", F.col("before") + within - 1)
+    parts = ordered.groupBy("dialogue", F.floor(F.col("place") / part_turns).alias("part")).agg(
+        F.array_sort(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns")
     )
-    speakers = F.array_distinct(F.filter(F.transform("turns", lambda turn: turn["speaker"]), lambda name: name != INSTRUCTING))
-    views = parts.withColumn("speaker", F.explode(speakers))
+    opening_rules = F.filter("turns", lambda turn: turn["speaker"] == INSTRUCTING).alias("instructions")
+    shown = F.when(F.col("part") == 0, F.col("turns")).otherwise(F.concat("instructions", "turns"))
+    parts = parts.join(parts.where("part = 0").select("dialogue", opening_rules), "dialogue").withColumn("turns", shown)
+    speakers = clean.where(F.col("speaker") != INSTRUCTING).select("dialogue", "speaker").distinct()
+    views = parts.join(speakers, "dialogue")
 
     def opening(turn: Column) -> Column:
-        other = F.concat(F.lit("user"), F.coalesce(F.concat(F.lit(" name="), turn["speaker"]), F.lit("")))
+        name = F.regexp_replace(plain(turn["speaker"]), r"\s+", " ")
+        other = F.concat(F.lit("user"), F.coalesce(F.concat(F.lit(" name="), name), F.lit("")))
         role = F.when(turn["speaker"] == F.col("speaker"), "assistant").when(turn["speaker"] == INSTRUCTING, INSTRUCTING).otherwise(other)
         return F.concat(F.lit(TURN_START), role, F.lit("\n"))
 
@@ -64,7 +76,7 @@ def rotate_speakers(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame
         return F.struct((end + len(closing)).alias("end"), spans.alias("spans"))
 
     return views.withColumn("rendered", rendered).select(
-        "conv_id",
+        "dialogue.conv_id",
         "part",
         "speaker",
         F.array_join(F.transform("rendered", lambda turn: F.concat(turn["opening"], turn["words"], F.lit(closing))), "").alias("text"),

@@ -50,7 +50,7 @@ def text_runs(texts: pa.Array) -> tuple[list[np.ndarray], list[bytes]]:
     words = find_words(plain)
     hashes = words.hashes()
     joined = np.zeros(len(hashes), np.uint64)
-    for k in range(RUN_WORDS):
+    for k in range(min(RUN_WORDS, len(hashes))):
         joined[: len(hashes) - k] = mix(joined[: len(hashes) - k] + hashes[k:])
     runs, checksums = [], []
     for a, b in zip(words.offsets, words.offsets[1:]):
