@@ -74,19 +74,22 @@ def plan_mix(
     """Every document with size, source_size, target and copies.
 
     docs has doc_id, text and source. A null text has size 0. Rows with the
-    same doc_id are each taken the same number of times. Other columns stay,
+    same doc_id are each taken the same number of times, as are rows without
+    one that have the same text. Other columns stay,
     but for those named like the new ones, which are replaced. An empty table
     gives an empty result.
     """
     new = ("size", "source_size", "target", "copies")
     sized = docs.drop(*new).withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     targets = source_targets(sized.select("source", "size"), weights, share, most_repeats)
-    targets = targets.withColumnRenamed("source", "mixed_source")
+    # A name that no column of docs has.
+    mixed = "_".join(["mixed", *docs.columns])
+    targets = targets.withColumnRenamed("source", mixed)
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
     return (
-        sized.join(targets, F.col("source").eqNullSafe(F.col("mixed_source")))
-        .drop("mixed_source")
-        .withColumn("copies", copies_to_take(rate, F.col("doc_id"), seed))
+        sized.join(targets, F.col("source").eqNullSafe(F.col(mixed)))
+        .drop(mixed)
+        .withColumn("copies", copies_to_take(rate, F.coalesce("doc_id", F.xxhash64("text")), seed))
     )
 
 

@@ -43,17 +43,26 @@ class Forest:
                 found[:, tree] = 2 * node + beyond
         return found + np.arange(len(self.planes)) * (2 << DEPTH)
 
-    def nearest_leaves(self, vector: np.ndarray, count: int) -> list[int]:
-        """The leaves that the vector is in or nearly in, over all trees."""
+    def nearest_leaves(self, vector: np.ndarray, count: int, sizes: dict[int, int], least: int) -> list[int]:
+        """The leaves that the vector is in or nearly in, over all trees.
+
+        sizes has the number of different vectors of each leaf that has any;
+        others don't count. The search goes on beyond count leaves until those
+        of one tree hold `least` vectors, or no leaf is left.
+        """
         sides = self.planes @ vector - self.limits
         queue, found = [(0.0, tree, 1) for tree in range(len(self.planes))], []
-        while queue and len(found) < count:
+        held = np.zeros(len(self.planes), np.int64)
+        while queue and (len(found) < count or held.max() < least):
             distance, tree, node = heapq.heappop(queue)
             while node < 1 << DEPTH:
                 side = sides[tree, node]
                 heapq.heappush(queue, (max(distance, abs(side)), tree, 2 * node + (side <= 0)))
                 node = 2 * node + (side > 0)
-            found.append(tree * (2 << DEPTH) + node)
+            leaf = tree * (2 << DEPTH) + node
+            if leaf in sizes:
+                found.append(leaf)
+                held[tree] += sizes[leaf]
         return found
 
 
@@ -102,21 +111,23 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, nearest: int = NEARE
     sample = good(vectors).where(fitting).orderBy(F.xxhash64("vec_id")).limit(SAMPLE_VECTORS).select("embedding").toPandas()
     forest = spark.sparkContext.broadcast(fit_forest(unit(np.stack(sample["embedding"].to_numpy()))))
 
-    def place(count: int):
+    def place(count: int, sizes: dict[int, int]):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for first in range(0, batch.num_rows, 1000):
                     part = batch.slice(first, 1000)
                     read = np.array(part["embedding"].to_pylist(), float)
                     known = forest.value
-                    leaves = [known.nearest_leaves(v, count) for v in unit(read)] if count else known.leaves(unit(read)).tolist()
+                    leaves = [known.nearest_leaves(v, count, sizes, nearest + 1) for v in unit(read)] if count else known.leaves(unit(read)).tolist()
                     packed = [vector.tobytes() for vector in read]
                     yield pa.RecordBatch.from_arrays([part["vec_id"], pa.array(packed, pa.binary()), pa.array(leaves, pa.list_(pa.int64()))], names=["vec_id", "vector", "leaves"])
 
         return lambda rows: good(rows).where(fitting).mapInArrow(run, "vec_id long, vector binary, leaves array<long>")
 
-    indexed = place(0)(vectors).select("vec_id", "vector", F.explode("leaves").alias("leaf"))
-    asked = place(visited)(queries).select("vec_id", "vector", F.explode("leaves").alias("leaf"))
+    indexed = place(0, {})(vectors).select("vec_id", "vector", F.explode("leaves").alias("leaf"))
+    # At most one row for each leaf.
+    filled = indexed.groupBy("leaf").agg(F.count_distinct("vec_id").alias("vectors")).collect()
+    asked = place(visited, {row["leaf"]: row["vectors"] for row in filled})(queries).select("vec_id", "vector", F.explode("leaves").alias("leaf"))
     parts = indexed.groupBy("leaf").agg(F.ceil(F.count("*") / PART_VECTORS).cast("int").alias("parts"))
     dealt = indexed.join(parts, "leaf").select("vec_id", "vector", "leaf", F.pmod(F.hash("vec_id"), F.col("parts")).alias("part"))
     sent = asked.join(parts, "leaf").select("vec_id", "vector", "leaf", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))

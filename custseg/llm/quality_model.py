@@ -68,16 +68,17 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
 
 
 def with_statistics(docs: DataFrame) -> DataFrame:
-    """doc_id and statistics of every text."""
+    """doc_id, text_key (a number for each different text) and statistics of every text."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, last in slices(batch["text"]):
                 rows = text_statistics(batch["text"][first:last])
                 lists = pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * N_STATISTICS, pa.array(rows.ravel()))
-                yield pa.RecordBatch.from_arrays([batch["doc_id"][first:last], lists], names=["doc_id", "statistics"])
+                yield pa.RecordBatch.from_arrays([batch["doc_id"][first:last], batch["text_key"][first:last], lists], names=["doc_id", "text_key", "statistics"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(describe, "doc_id long, statistics array<float>")
+    rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("text_key"), "text")
+    return rows.mapInArrow(describe, "doc_id long, text_key long, statistics array<float>")
 
 
 @dataclass
@@ -174,12 +175,13 @@ def fit_quality(labelled: DataFrame, seed: int = 11) -> QualityModel:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """doc_id, held_out, score and predicted for every row of docs (doc_id, text).
+    """doc_id, held_out, score, predicted and text_key for every row of docs (doc_id, text).
 
     labels has doc_id and quality (0, 1 or null). A fifth of the documents,
     chosen by a checksum of the id, is held out and never learned from;
     documents without id are held out too. Repeated rows get equal results,
-    null texts are scored like empty ones.
+    null texts are scored like empty ones. text_key, a number for each different
+    text, tells rows apart that share a doc_id or have none.
     """
     fold = F.crc32(F.col("doc_id").cast("string")) % 5
     rows = stored(with_statistics(docs), "text-statistics").withColumn("fold", F.coalesce(fold, F.lit(0)))
@@ -187,11 +189,11 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     labelled = rows.where("fold > 0").join(known, "doc_id").select("statistics", "label", (F.col("fold") == 1).alias("calibrate"))
     model = fit_quality(labelled)
     score = F.pandas_udf(lambda statistics: pd.Series(model.score(statistics)), "double")
-    scored = rows.select("doc_id", (F.col("fold") == 0).alias("held_out"), score("statistics").alias("score"))
-    return scored.withColumn("predicted", (F.col("score") >= LEAST_GOOD_SCORE).cast("int"))
+    scored = rows.select("doc_id", (F.col("fold") == 0).alias("held_out"), score("statistics").alias("score"), "text_key")
+    return scored.select("doc_id", "held_out", "score", (F.col("score") >= LEAST_GOOD_SCORE).cast("int").alias("predicted"), "text_key")
 
 
 def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of all documents, learned from the labelled ones."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return score_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return score_quality(docs, spark.read.parquet(f"{data_dir}/labels.parquet")).drop("text_key")

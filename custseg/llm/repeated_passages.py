@@ -208,9 +208,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     named like the new ones, which are replaced.
     """
     new = ("n_words", "n_removed", "kept_words")
-    rows = docs.drop(*new).withColumn("text_key", F.xxhash64("text"))
-    repeats = stored(find_repeats(rows.select("text_key", "text")), "repeated-spans")
-    marked = rows.join(repeats.hint("merge"), "text_key", "left").select(F.struct(*docs.drop(*new).columns).alias("document"), "text", "spans")
+    # Names that no column of docs has.
+    key, spans = ("_".join([name, *docs.columns]) for name in ("key", "spans"))
+    rows = docs.drop(*new).withColumn(key, F.xxhash64("text"))
+    repeats = stored(find_repeats(rows.select(F.col(key).alias("text_key"), "text")), "repeated-spans").toDF(key, spans)
+    marked = rows.join(repeats.hint("merge"), key, "left").select(F.struct(*docs.drop(*new).columns).alias("document"), "text", F.col(spans).alias("spans"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -242,5 +242,47 @@ def test_neighbours_are_found(spark):
     assert any((row["query_id"], row["rank"], row["vec_id"]) == (3, 1, 7) for row in found)
 
 
+@pytest.mark.parametrize("count", [1, 2, 4, 9])
+def test_few_vectors_are_all_found(spark, count):
+    rows = [(i, [float(i % 3 + 1), float(i), 1.0]) for i in range(count)] + [(0, [1.0, 0.0, 1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_vectors(vectors, vectors.distinct()).collect()
+    assert Counter(row["query_id"] for row in found) == Counter({i: min(count - 1, 5) for i in range(count) if count > 1})
+
+
+def test_columns_may_have_any_name(spark):
+    # Columns named like those that the operators work with.
+    names = ["text_key", "spans", "mixed_source", "key", "source_size"]
+    rows = [(None, prose(seed, 50), "web", *range(5)) for seed in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{name} long" for name in names))
+    for found in (mixing.mix_sources(docs), repeated_passages.remove_repeats(docs)):
+        assert {tuple(row[name] for name in names) for row in found.collect()} == {tuple(range(5))}
+    # Rows without an id are drawn each for itself.
+    assert {row["copies"] for row in mixing.plan_mix(docs).collect()} == {1, 2}
+
+
+def test_pipeline_judges_rows_by_their_own_text(spark, scratch):
+    # Made-up good and bad texts, some of them under one id or without any, and odd rows.
+    good, bad = [prose(f"good {i}", 120) for i in range(120)], [" ".join(["BUY $$$ NOW!!!"] * 30 + [str(i)]) for i in range(120)]
+    rows = [(i, text) for i, text in enumerate(good[:100] + bad[:100])]
+    labels = [(i, int(i < 100), 0) for i in range(200)]
+    odd = [(None, good[100]), (None, bad[100]), (5, bad[101]), (150, good[101]), (None, None), (900, "")]
+    docs = spark.createDataFrame([(i, text, "en", f"s{(i or 0) % 3}", 0) for i, text in rows + odd], "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(f"{scratch}/labels.parquet")
+    kept = {(row["doc_id"], row["text"]) for row in corpus_pipeline.keep_good(spark, docs, scratch).collect()}
+    assert {(None, good[100]), (150, good[101]), *rows[:100]} <= kept
+    assert not kept & {(None, bad[100]), (5, bad[101]), *rows[100:]}
+
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    packed = corpus_pipeline.run(spark, scratch).collect()
+    assert {150, *range(100)} >= {row["doc_id"] for row in packed} - {None, 900} and len(packed) > 50
+    spans = sorted((row["sequence_id"], row["offset"], row["length"]) for row in packed)
+    assert all(one[1] + one[2] == other[1] for one, other in zip(spans, spans[1:]) if one[0] == other[0])
+
+    docs.limit(0).write.parquet(f"{scratch}/none/documents.parquet")
+    spark.read.parquet(f"{scratch}/labels.parquet").write.parquet(f"{scratch}/none/labels.parquet")
+    assert corpus_pipeline.run(spark, f"{scratch}/none").count() == 0
+
+
 def test_tokenizer_folder_is_set():
     assert os.path.isdir(os.environ["TOKENIZER_DIR"])
