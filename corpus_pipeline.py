@@ -22,8 +22,10 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model does not reject."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    rejected = score_quality(docs, labels).where("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected.hint("merge"), "doc_id", "left_anti").select(*COLUMNS)
+    # Scores depend on the text alone, so rows that share an id are judged each by its own text.
+    rejected = score_quality(docs, labels).where("predicted = 0").select("text_key").distinct()
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    return keyed.join(rejected.hint("merge"), "text_key", "left_anti").select(*COLUMNS)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
