@@ -12,6 +12,7 @@ says what any order of the filters drops at each step.
 from __future__ import annotations
 
 import json
+import zlib
 from collections.abc import Iterator
 from itertools import permutations
 from math import factorial
@@ -27,7 +28,7 @@ from custseg.llm.words import find_words, slices
 #: Texts of a shard of the matrix have about this many bytes; a longer text is a shard of its own.
 SHARD_BYTES = 8 << 20
 #: Groups of words that are numbered each by itself.
-WORD_GROUPS = 1 << 16
+WORD_GROUPS = 1 << 12
 
 LEAST_WORDS = 200
 LEAST_DISTINCT_PER_CENT = 50
@@ -42,7 +43,8 @@ def count_words(docs: DataFrame) -> DataFrame:
 
     docs has text and a struct column document that stays as it is. Text i of a
     shard has the values from starts[i] to starts[i + 1]; columns are places in
-    the shard's own list of words.
+    the shard's own list of words. words has that list in one string for each
+    group of words, with a space between words.
     """
     kept = docs.schema["document"].dataType
 
@@ -51,9 +53,17 @@ def count_words(docs: DataFrame) -> DataFrame:
             for first, last in slices(batch["text"], SHARD_BYTES):
                 found = find_words(batch["text"][first:last])
                 words = found.distinct()
-                width = max(len(words.dictionary), 1)
+                spelled = words.dictionary.to_pylist()
+                groups = np.array([zlib.crc32(word) % WORD_GROUPS for word in spelled], np.int64)
+                order = np.argsort(groups, kind="stable")
+                bounds = np.searchsorted(groups[order], np.arange(WORD_GROUPS + 1))
+                listed = [spelled[k] for k in order]
+                joined = [b" ".join(listed[a:b]).decode() for a, b in zip(bounds, bounds[1:])]
+                place = np.empty(len(order), np.int64)
+                place[order] = np.arange(len(order))
+                width = max(len(order), 1)
                 owners = np.repeat(np.arange(last - first), np.diff(found.offsets))
-                cells, counts = np.unique(owners * width + words.indices.to_numpy(), return_counts=True)
+                cells, counts = np.unique(owners * width + place[words.indices.to_numpy()], return_counts=True)
                 starts = np.searchsorted(cells, np.arange(last - first + 1) * width)
                 one = lambda values, kind: pa.array([values], pa.list_(kind))
                 yield pa.RecordBatch.from_arrays(
@@ -62,12 +72,12 @@ def count_words(docs: DataFrame) -> DataFrame:
                         one(starts, pa.int32()),
                         one(cells % width, pa.int32()),
                         one(counts, pa.int32()),
-                        pa.ListArray.from_arrays(pa.array([0, len(words.dictionary)], pa.int32()), words.dictionary.cast(pa.binary())),
+                        one(joined, pa.string()),
                     ],
                     names=["document", "starts", "columns", "counts", "words"],
                 )
 
-    layout = f"document array<{kept.simpleString()}>, starts array<int>, columns array<int>, counts array<int>, words array<binary>"
+    layout = f"document array<{kept.simpleString()}>, starts array<int>, columns array<int>, counts array<int>, words array<string>"
     return docs.select("document", "text").mapInArrow(count, layout)
 
 
@@ -78,15 +88,16 @@ def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     A null text has an empty row.
     """
     shards = stored(count_words(docs).withColumn("shard", F.monotonically_increasing_id()), "word-counts")
-    # Numbers are given group by group, so that no task has to know all words.
-    words = shards.select("shard", F.posexplode("words").alias("place", "word")).withColumn("group", F.pmod(F.xxhash64("word"), F.lit(WORD_GROUPS)))
-    number = F.col("group") * (1 << 40) + F.dense_rank().over(Window.partitionBy("group").orderBy("word"))
+    # Numbers are given group by group, so that no task has to know all words. A group's words travel together.
+    groups = shards.select("shard", F.posexplode("words").alias("group", "joined")).where("joined <> ''").repartition("group")
+    words = groups.select("shard", "group", F.posexplode(F.split("joined", " ")).alias("place", "word"))
+    number = F.col("group").cast("long") * (1 << 40) + F.dense_rank().over(Window.partitionBy("group").orderBy("word"))
     numbered = words.withColumn("number", number)
     kept = shards.schema["document"].dataType.simpleString()
 
     def renumber(shard: pa.Table, found: pa.Table) -> pa.Table:
-        numbers = np.empty(found.num_rows, np.int64)
-        numbers[found["place"].to_numpy()] = found["number"].to_numpy()
+        numbers = found["number"].to_numpy()
+        numbers = numbers[np.lexsort((found["place"].to_numpy(), numbers >> 40))]
         columns = numbers[shard["columns"].combine_chunks().flatten().to_numpy()]
         return shard.select(["document", "starts", "counts"]).add_column(2, "columns", [pa.array([columns], pa.list_(pa.int64()))])
 

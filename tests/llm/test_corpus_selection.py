@@ -153,7 +153,7 @@ def test_audit_matches_going_through_the_filters(spark, docs):
 
 def test_matrix_holds_every_word_count(docs):
     matrix, dictionary = filter_audit.term_matrix(docs.selectExpr("struct(doc_id) as document", "text"))
-    words = {row["number"]: bytes(row["word"]).decode() for row in dictionary.collect()}
+    words = {row["number"]: row["word"] for row in dictionary.collect()}
     assert len(set(words.values())) == len(words) == dictionary.count()
     found = []
     for shard in matrix.collect():
