@@ -48,7 +48,7 @@ def rotate_speakers(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame
     opening_rules = F.filter("turns", lambda turn: turn["speaker"] == INSTRUCTING).alias("instructions")
     shown = F.when(F.col("part") == 0, F.col("turns")).otherwise(F.concat("instructions", "turns"))
     parts = parts.join(parts.where("part = 0").select("dialogue", opening_rules), "dialogue").withColumn("turns", shown)
-    speakers = clean.where(F.col("speaker") != INSTRUCTING).select("dialogue", "speaker").distinct()
+    speakers = turns.where(F.col("role") != INSTRUCTING).select(F.struct("conv_id").alias("dialogue"), F.col("role").alias("speaker")).distinct()
     views = parts.join(speakers, "dialogue")
 
     def opening(turn: Column) -> Column:
