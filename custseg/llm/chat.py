@@ -17,6 +17,30 @@ INSTRUCTING = "system"
 PART_TURNS = 512
 
 
+def _views_in_parts(clean: DataFrame, part_turns: int) -> DataFrame:
+    """dialogue, part, turns and speaker for every part and speaker of long dialogues.
+
+    No task takes a whole dialogue: turns are numbered by their order stretch by
+    stretch of turn numbers, and the sizes of those before say where one starts.
+    """
+    unique = clean.distinct()
+    without_number = F.lit(-(1 << 60)) - F.pmod(F.xxhash64("speaker", "text"), F.lit(1024))
+    placed = unique.withColumn("stretch", F.coalesce(F.floor(F.col("turn") / part_turns), without_number))
+    earlier = Window.partitionBy("dialogue").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("dialogue", "stretch").count().select("dialogue", "stretch", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
+    within = F.row_number().over(Window.partitionBy("dialogue", "stretch").orderBy("turn", "speaker", "text"))
+    ordered = placed.join(starts, ["dialogue", "stretch"]).withColumn("place", F.col("before") + within - 1)
+    listed = F.array_sort(F.collect_list(F.struct("place", "speaker", "text")))
+    parts = ordered.groupBy("dialogue", F.floor(F.col("place") / part_turns).alias("part")).agg(
+        F.transform(listed, lambda turn: F.struct(turn["speaker"].alias("speaker"), turn["text"].alias("text"))).alias("turns")
+    )
+    opening_rules = F.filter("turns", lambda turn: turn["speaker"] == INSTRUCTING).alias("instructions")
+    shown = F.when(F.col("part") == 0, F.col("turns")).otherwise(F.concat("instructions", "turns"))
+    parts = parts.join(parts.where("part = 0").select("dialogue", opening_rules), "dialogue")
+    speakers = clean.where(F.col("speaker") != INSTRUCTING).select("dialogue", "speaker").distinct()
+    return parts.select("dialogue", "part", shown.alias("turns")).join(speakers, "dialogue")
+
+
 def rotate_speakers(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """conv_id, part, speaker, text and learned for each speaker of each dialogue.
 
@@ -33,23 +57,14 @@ def rotate_speakers(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame
     the first part's turns open the later parts as well.
     """
     plain = lambda column: F.regexp_replace(column, r"<\|(im_start|im_end)\|>", "<| $1|>")
-    clean = turns.select(F.struct("conv_id").alias("dialogue"), "turn", F.col("role").alias("speaker"), plain(F.coalesce("text", F.lit(""))).alias("text")).distinct()
-
-    # Turns are numbered by their order. One task orders a stretch of turn numbers; the sizes of those before it say where it starts.
-    without_number = F.lit(-(1 << 60)) - F.pmod(F.xxhash64("speaker", "text"), F.lit(1024))
-    placed = clean.withColumn("stretch", F.coalesce(F.floor(F.col("turn") / part_turns), without_number))
-    earlier = Window.partitionBy("dialogue").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy("dialogue", "stretch").count().select("dialogue", "stretch", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("before"))
-    within = F.row_number().over(Window.partitionBy("dialogue", "stretch").orderBy("turn", "speaker", "text"))
-    ordered = placed.join(starts, ["dialogue", "stretch"]).withColumn("place", F.col("before") + within - 1)
-    parts = ordered.groupBy("dialogue", F.floor(F.col("place") / part_turns).alias("part")).agg(
-        F.array_sort(F.collect_list(F.struct("place", "speaker", "text"))).alias("turns")
-    )
-    opening_rules = F.filter("turns", lambda turn: turn["speaker"] == INSTRUCTING).alias("instructions")
-    shown = F.when(F.col("part") == 0, F.col("turns")).otherwise(F.concat("instructions", "turns"))
-    parts = parts.join(parts.where("part = 0").select("dialogue", opening_rules), "dialogue").withColumn("turns", shown)
-    speakers = turns.where(F.col("role") != INSTRUCTING).select(F.struct("conv_id").alias("dialogue"), F.col("role").alias("speaker")).distinct()
-    views = parts.join(speakers, "dialogue")
+    clean = turns.select(F.struct("conv_id").alias("dialogue"), "turn", F.col("role").alias("speaker"), plain(F.coalesce("text", F.lit(""))).alias("text"))
+    # Most dialogues fit in one part. Their texts are shuffled once, those of the others several times.
+    long = turns.groupBy(F.struct("conv_id").alias("dialogue")).count().where(F.col("count") > part_turns).select("dialogue")
+    whole = clean.join(long, "dialogue", "left_anti").groupBy("dialogue").agg(F.array_sort(F.collect_set(F.struct("turn", "speaker", "text"))).alias("turns"))
+    speakers = F.array_distinct(F.filter(F.transform("turns", lambda turn: turn["speaker"]), lambda speaker: speaker != INSTRUCTING))
+    said = F.transform("turns", lambda turn: F.struct(turn["speaker"].alias("speaker"), turn["text"].alias("text")))
+    views = whole.select("dialogue", F.lit(0).cast("long").alias("part"), said.alias("turns"), F.explode(speakers).alias("speaker"))
+    views = views.unionByName(_views_in_parts(clean.join(long, "dialogue", "left_semi"), part_turns))
 
     def opening(turn: Column) -> Column:
         name = F.regexp_replace(plain(turn["speaker"]), r"\s+", " ")
