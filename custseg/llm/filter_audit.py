@@ -27,6 +27,14 @@ from custseg.llm.words import find_words, slices
 
 #: Texts of a shard of the matrix have about this many bytes; a longer text is a shard of its own.
 SHARD_BYTES = 8 << 20
+#: Shards that a task holds at a time, whatever the size of the collection.
+SHARDS_TOGETHER = 2
+#: Shards are written so many at a time, else a task holds all shards of its file. Columns and words don't repeat within a shard.
+SHARD_FILES = {
+    "parquet.block.row.count.limit": SHARDS_TOGETHER,
+    "parquet.enable.dictionary#columns.list.element": "false",
+    "parquet.enable.dictionary#words.list.element": "false",
+}
 #: Groups of words that are numbered each by itself.
 WORD_GROUPS = 1 << 12
 
@@ -87,7 +95,8 @@ def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     Each word of a shard is looked up once, however many of its texts have it.
     A null text has an empty row.
     """
-    shards = stored(count_words(docs).withColumn("shard", F.monotonically_increasing_id()), "word-counts")
+    shards = stored(count_words(docs).withColumn("shard", F.monotonically_increasing_id()), "word-counts", SHARD_FILES)
+    parts = shards.count() // SHARDS_TOGETHER + 1
     # Numbers are given group by group, so that no task has to know all words. A group's words travel together.
     groups = shards.select("shard", F.posexplode("words").alias("group", "joined")).where("joined <> ''").repartition("group")
     words = groups.select("shard", "group", F.posexplode(F.split("joined", " ")).alias("place", "word"))
@@ -103,8 +112,9 @@ def term_matrix(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     matrix = (
         shards.drop("words")
+        .repartition(parts, "shard")
         .groupBy("shard")
-        .cogroup(numbered.select("shard", "place", "number").groupBy("shard"))
+        .cogroup(numbered.select("shard", "place", "number").repartition(parts, "shard").groupBy("shard"))
         .applyInArrow(renumber, f"document {kept}, starts array<int>, columns array<long>, counts array<int>")
     )
     return matrix, numbered.select("word", "number").distinct()
@@ -133,7 +143,7 @@ def failed_filters(docs: DataFrame) -> DataFrame:
         F.struct(
             F.col("doc_id").cast("long").alias("doc_id"),
             F.col("source").cast("string").alias("source"),
-            (100 * F.regexp_count(text, F.lit("[A-Z]")) > MOST_CAPITALS_PER_CENT * F.length(text)).alias("capitals"),
+            (100 * F.length(F.regexp_replace(text, "[^A-Z]+", "")) > MOST_CAPITALS_PER_CENT * F.length(text)).alias("capitals"),
             text.rlike(SYMBOLS).alias("symbols"),
             F.unhex(F.sha2(text, 256)).alias("digest"),
         ).alias("document"),

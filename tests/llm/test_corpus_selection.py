@@ -11,7 +11,9 @@ import re
 import zlib
 from collections import Counter
 from itertools import permutations
+from urllib.parse import urlsplit
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,6 +21,7 @@ from sentencepiece import SentencePieceProcessor
 
 from custseg.llm import filter_audit, resampling, sentence_pieces
 from custseg.llm.packing import tokenizer_file
+from custseg.llm.storage import stored
 
 SOURCE = random.Random(11)
 VOCABULARY = ["".join(SOURCE.choices("abcdefghiéß", k=SOURCE.randint(1, 8))) for _ in range(400)]
@@ -163,3 +166,13 @@ def test_matrix_holds_every_word_count(docs):
     expected = [(row["doc_id"], dict(Counter(re.findall(r"[^\x20\x09-\x0D]+", row["text"] or "")))) for row in docs.collect()]
     key = lambda row: (str(row[0]), sorted(row[1].items()))
     assert sorted(found, key=key) == sorted(expected, key=key)
+
+
+def test_tasks_hold_few_shards_at_a_time(docs, monkeypatch):
+    written = []
+    monkeypatch.setattr(filter_audit, "SHARD_BYTES", 10)
+    monkeypatch.setattr(filter_audit, "stored", lambda *rows: written.append(stored(*rows)) or written[-1])
+    filter_audit.term_matrix(docs.coalesce(1).selectExpr("struct(doc_id) as document", "text"))
+    files = [pq.ParquetFile(urlsplit(path).path).metadata for path in written[0].inputFiles()]
+    groups = [file.row_group(k).num_rows for file in files for k in range(file.num_row_groups)]
+    assert sum(groups) == written[0].count() > filter_audit.SHARDS_TOGETHER >= max(groups)
