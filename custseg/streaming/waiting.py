@@ -6,9 +6,9 @@ enough and goes out as unclassified. What is held is part of the checkpoint, so
 a restart neither loses nor repeats an order.
 """
 
-from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,31 +17,24 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from custseg.operators.orders import decode_orders, identified_orders
 from custseg.schemas import NO_SEGMENT
 from custseg.streaming.deliveries import MESSAGE_ID
+from custseg.streaming.held_rows import group_of, packed, unpacked
 
 WAIT_HOURS = 2
 #: How much later than newer ones messages and segments may come.
 LATE = "10 minutes"
-#: The orders of a busy customer are spread over this many groups of state, each with all segments of the customer.
+#: The orders of a busy customer are spread over this many slots, each with all segments of the customer.
 SPREAD = 64
 #: Share of all orders that makes a customer busy, so that there are at most a hundred.
 BUSY_SHARE = 0.01
 
 _TICK, _SEGMENT, _ORDER = range(3)
 _EVENT = "kind int, CustomerID int, slot int, time timestamp, micros long, topic string, partition int, offset long, InvoiceNo string, TotalPrice double, snapshot_id long, SegmentID int"
-_HELD = ["micros", *MESSAGE_ID, "InvoiceNo", "TotalPrice"]
-_MARKS = ["micros", "snapshot_id", "SegmentID"]
-_STATE = (
-    "orders array<struct<micros: long, topic: string, partition: int, offset: long, InvoiceNo: string, TotalPrice: double>>, "
-    "segments array<struct<micros: long, snapshot_id: long, SegmentID: int>>"
-)
+_HELD = ["CustomerID", "slot", "micros", *MESSAGE_ID, "InvoiceNo", "TotalPrice"]
+_MARKS = ["CustomerID", "slot", "micros", "snapshot_id", "SegmentID"]
 _TAGGED = "topic string, partition int, offset long, CustomerID int, InvoiceNo string, TotalPrice double, SegmentID int, tagged long"
 _TAGGED_NAMES = [field.split()[0] for field in _TAGGED.split(", ")]
 
 
-def _tuples(rows: pd.DataFrame, columns: list[str]) -> list[tuple]:
-    return list(zip(*[rows[name].tolist() for name in columns])) if len(rows) else []
-
-
 def _events(rows: DataFrame, kind: int, **columns) -> DataFrame:
     """Rows of one kind in the layout that all kinds share; numbers that a kind doesn't have are 0."""
     fields = [field.split() for field in _EVENT.split(", ")]
@@ -90,38 +83,46 @@ def tag_when_segmented(
 
     def tag(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         complete = state.getCurrentWatermarkMs() * 1000
-        held, marks = map(list, state.get) if state.exists else ([], [])
+        held, marks = ([unpacked(rows)] for rows in state.get) if state.exists else ([], [])
         for rows in [] if state.hasTimedOut else frames:
-            held += _tuples(rows[rows["kind"] == _ORDER], _HELD)
-            marks += _tuples(rows[rows["kind"] == _SEGMENT], _MARKS)
-        marks.sort()
-        published = [mark[0] for mark in marks]
-
-        done, waiting = [], []
-        for order in held:
-            # The last segment at the time of the order, or else the first one after it.
-            known = bisect_right(published, order[0])
-            at = order[0] if known else published[0] if published else None
-            if at is None or at > order[0] + wait:
-                segment, at = NO_SEGMENT, order[0] + wait
-            else:
-                segment = marks[(known or bisect_right(published, at)) - 1][-1]
-            if at <= complete:
-                done.append((*order[1:4], key[0], *order[4:], segment, at))
-            else:
-                waiting.append((at, order))
-        if done:
-            yield pd.DataFrame(done, columns=_TAGGED_NAMES)
+            held.append(rows.loc[rows["kind"] == _ORDER, _HELD])
+            marks.append(rows.loc[rows["kind"] == _SEGMENT, _MARKS])
+        held = pd.concat(held, ignore_index=True)
+        marks = pd.concat(marks, ignore_index=True).sort_values(_MARKS).drop_duplicates(_MARKS[:3], keep="last")
+
+        owner = lambda rows: rows["CustomerID"].to_numpy(np.int64) * SPREAD + rows["slot"].to_numpy()
+        owners, published, segments = owner(marks), marks["micros"].to_numpy(), marks["SegmentID"].to_numpy()
+        customers, sent = owner(held), held["micros"].to_numpy()
+        # After each order in this arrangement comes the next segment, and before it the one of its time.
+        is_order = np.arange(len(marks) + len(held)) >= len(marks)
+        place = np.lexsort([is_order, np.concatenate([published, sent]), np.concatenate([owners, customers])])
+        after = np.empty(len(place), np.int64)
+        after[place] = np.cumsum(~is_order[place])
+        after = after[len(marks) :]
+
+        at, segment = sent + wait, np.full(len(held), NO_SEGMENT)
+        for k in (after, after - 1):
+            own = np.flatnonzero((k >= 0) & (k < len(marks)))
+            own = own[owners[k[own]] == customers[own]]
+            own = own[published[k[own]] <= sent[own] + wait]
+            at[own] = np.maximum(published[k[own]], sent[own])
+            segment[own] = segments[k[own]]
+        done = at <= complete
+        if done.any():
+            yield held[done].assign(SegmentID=segment[done], tagged=at[done])[_TAGGED_NAMES]
 
         # Later orders and those still held need the segment of their time and all after it.
-        oldest = min([complete, *(order[0] for _, order in waiting)])
-        marks = marks[max(bisect_right(published, oldest) - 1, 0) :]
-        if waiting or marks:
-            state.update(([tuple(order) for _, order in waiting], [tuple(mark) for mark in marks]))
+        waiting = held[~done]
+        oldest = min(complete, waiting["micros"].min()) if len(waiting) else complete
+        replaced = (owners[1:] == owners[:-1]) & (published[1:] <= oldest)
+        marks = marks[~np.append(replaced, np.zeros(min(len(marks), 1), bool))]
+        if len(waiting) or len(marks):
+            state.update((packed(waiting), packed(marks)))
         elif state.exists:
             state.remove()
-        if waiting:
-            state.setTimeoutTimestamp(-(-min(at for at, _ in waiting) // 1000))
+        if len(waiting):
+            state.setTimeoutTimestamp(-(-int(at[~done].min()) // 1000))
 
-    tagged = timed.groupBy("CustomerID", "slot").applyInPandasWithState(tag, _TAGGED, _STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    tagged = timed.withColumn("held_in", group_of("CustomerID", "slot")).groupBy("held_in")
+    tagged = tagged.applyInPandasWithState(tag, _TAGGED, "orders binary, segments binary", "append", GroupStateTimeout.EventTimeTimeout)
     return tagged.withColumn("TaggedAt", F.timestamp_micros("tagged")).drop("tagged")
