tag_waiting_orders: decode each order message once

Symptom: tag_waiting_orders spent most of its JVM time on reading JSON, 1966 CPU seconds a GB over 836,430 messages (0.02 GB).
Evidence: the filter on CustomerID was pushed below the selection of the order's fields, so the plan decoded every message in the filter and again in the projection.
Fix: decode_orders makes columns of the decoded fields with inline, and filters on them use the decoded values.
Effect: at 1 GB of input CPU 1198 -> 979 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 4011 -> 3121 s, shuffle 2.05 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 3.61 -> 3.61 GB, longest task 67 -> 42 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1111 -> 956 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -50,13 +50,12 @@ def decode_orders(messages: DataFrame, keep: list[str] | None = None) -> DataFra
 
     ``keep`` names message columns to carry along (such as ``topic``,
     ``partition`` and ``offset``); by default they are dropped.
+
+    ``inline`` makes columns of the order's fields, and of NULL a row of NULLs.
+    A filter on fields selected from the order would decode each message again.
     """
-    keep = keep or []
-    return (
-        messages.select(*keep, decoded_value().alias("_order"))
-        .select(*keep, *[F.col(f"_order.{c}").alias(c) for c in ORDER_COLUMNS])
-        .withColumn("TotalPrice", F.col("Quantity") * F.col("UnitPrice"))
-    )
+    orders = messages.select(*(keep or []), F.inline(F.array(decoded_value())))
+    return orders.withColumn("TotalPrice", F.col("Quantity") * F.col("UnitPrice"))
 
 
 def identified_orders(orders: DataFrame) -> DataFrame:

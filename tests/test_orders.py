@@ -47,6 +47,26 @@ def test_enrichment_keeps_identified_segmented_orders(spark):
     assert got == [(1, "INV-1", 21.0, 1), (1, "INV-1", 21.0, 1), (2, "INV-2", -12.0, 0), (4, "INV-7", None, 0), (5, "INV-8", None, 2)]
 
 
+def test_messages_are_decoded_once(spark):
+    plan = ops.identified_orders(ops.decode_orders(_messages(spark)))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
+def test_only_complete_objects_are_decoded(spark):
+    # Made up for the test: values that are one JSON object, and values that are not.
+    objects = ["{}", ' \n{"CustomerID":1}\t', '{"CustomerID":1,"More":[{},null]}', '{"CustomerID":null}']
+    others = [
+        None, "", " ", "null", "1", '"{}"', "[]", "[{}]", "{", "{}{}", "{},{}", "{},null", "{},", "{} x", '{"CustomerID":1',
+        '{"CustomerID":1,"CustomerID":2}', "{'CustomerID':1}", '{"CustomerID":NaN}', '{"CustomerID":1,}', "\ufeff{}", "\x0b{}",
+    ]
+    rows = [(k, None if value is None else bytearray(value.encode())) for k, value in enumerate(objects + others)]
+    messages = spark.createDataFrame(rows, "offset BIGINT, value BINARY")
+    decoded = messages.select("offset", ops.decoded_value().alias("order")).where("order is not null")
+    assert sorted(row["offset"] for row in decoded.collect()) == list(range(len(objects)))
+    orders = ops.decode_orders(messages, ["offset"]).collect()
+    assert sorted((row["offset"], row["CustomerID"]) for row in orders) == [(k, 1 if k in (1, 2) else None) for k in range(len(rows))]
+
+
 def test_left_enrichment_marks_unsegmented(spark):
     left = ops.enrich_orders(ops.identified_orders(ops.decode_orders(_messages(spark))), _segments(spark), "left")
     assert {r["InvoiceNo"]: r["SegmentID"] for r in left.collect()}["INV-3"] == -1
